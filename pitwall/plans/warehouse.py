@@ -95,7 +95,9 @@ class Warehouse:
     def register(self, table: str) -> None:
         """Registers the table in its layer's database after a write."""
         self.create_layers()
-        catalog.register_table(self.spark, self.qualified(table), self.spec(table).path)
+        spec = self.spec(table)
+        catalog.register_table(self.spark, self.qualified(table), spec.path,
+                               partitioned=spec.partition is not None)
 
     def reset(self) -> None:
         """Drops both layers' databases and moves to new, empty folders.

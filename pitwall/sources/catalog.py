@@ -44,13 +44,17 @@ def create_typed_table(spark: SparkSession, name: str, schema: T.StructType, loc
               f"LOCATION {sql_string(location)}")
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Registers (or refreshes) a catalog table over a Parquet folder."""
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
+def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
+    """Registers (or refreshes) a catalog table over a Parquet folder.
+
+    Partitions written by path after the table was registered are added to
+    the catalog with ``RECOVER PARTITIONS``.
+    """
+    if not spark.catalog.tableExists(name):
         spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION {sql_string(path)}")
-        spark.catalog.refreshTable(name)
+    elif partitioned:
+        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def temp_view(name: str, df: DataFrame) -> None:
