@@ -74,13 +74,19 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows in stored order: visible columns, then a hidden partition column.
 
-    Rows are hash-partitioned on the partition column so each partition
-    folder gets its files from few tasks instead of one file per task.
+    Rows are range-partitioned on the partition column and then
+    ``race_id`` (when the table has one): every write task gets a
+    contiguous slice, so each partition folder receives files from few
+    tasks, and a large partition (a whole season) is still split across
+    several tasks instead of landing in one.
     """
     cols = list(spec.columns) + ([spec.partition] if spec.hidden_partition else [])
     out = df.select(*cols)
     if spec.partition:
-        out = out.repartition(spec.partition)
+        order = [spec.partition] + (["race_id"] if "race_id" in spec.columns
+                                    and spec.partition != "race_id" else [])
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *order)
     return out
 
 

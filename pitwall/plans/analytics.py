@@ -172,10 +172,10 @@ def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     state = grid.select(
         "race_year", "driver_id", "round",
-        F.sum(F.coalesce("pts", F.lit(0.0))).over(wd).cast("double").alias("cum_points"),
+        F.sum("pts").over(wd).cast("double").alias("cum_points"),
         F.sum(F.coalesce("w", F.lit(0))).over(wd).cast("bigint").alias("cum_wins"))
-    wr = Window.partitionBy("race_year", "round").orderBy(F.col("cum_points").desc(),
-                                                         F.col("cum_wins").desc())
+    wr = Window.partitionBy("race_year", "round").orderBy(F.col("cum_points").desc_nulls_last(),
+                                                         F.col("cum_wins").desc_nulls_last())
     ranked = state.withColumn("rank_after", F.rank().over(wr))
     return r.select("race_id", "driver_id", "race_year", "round").join(
         ranked, ["race_year", "driver_id", "round"]).select(
