@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import lap_time_ms
 
 
-def _race_years(races: DataFrame) -> DataFrame:
-    return races.select("race_id", "race_year", "round", "circuit_id")
-
-
 def _one_or_null(cond, value) -> F.Column:
     """``value`` of the single row matching ``cond``; NULL when none or several match."""
     return F.when(F.count_if(cond) == 1, F.max(F.when(cond, value)))
