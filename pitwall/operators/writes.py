@@ -217,17 +217,23 @@ def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
 
 
 def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, update_cols,
-                   now: Column, created: str = "created_date", updated: str = "updated_date") -> None:
+                   now: Column, created: str = "created_date", updated: str = "updated_date",
+                   again: str | None = None) -> None:
     """Column-wise merge: a match updates only ``update_cols`` and stamps ``updated``.
 
     Matched rows keep every other stored column, ``created`` included, and
     get ``updated = now`` even when nothing changed.  New rows get
-    ``created = now`` and a NULL ``updated``.  Nothing is deleted.  Two
-    change-set rows with one key fail the job before anything is written.
+    ``created = now`` and a NULL ``updated`` -- unless the boolean column
+    ``again`` says the change set already folds several merges of that key
+    (several deliveries in one micro-batch), in which case ``updated = now``
+    too.  Nothing is deleted.  Two change-set rows with one key fail the
+    job before anything is written.
     """
     src = fail_on_duplicate_keys(with_partition_column(df, spec), keys,
                                  "two change-set rows share one merge key")
-    src = src.withColumns({created: now, updated: F.lit(None).cast("timestamp")})
+    first_updated = (F.when(F.col(again), now).otherwise(F.lit(None).cast("timestamp"))
+                     if again else F.lit(None).cast("timestamp"))
+    src = src.withColumns({created: now, updated: first_updated})
     if not table_exists(spark, spec):
         replace_table(src, spec)
         return
@@ -244,7 +250,7 @@ def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, up
     all_cols = list(spec.columns) + ([spec.partition] if spec.hidden_partition else [])
     for c in all_cols:
         if c == updated:
-            expr = F.when(matched, now).when(in_source, F.lit(None).cast("timestamp")) \
+            expr = F.when(matched, now).when(in_source, F.col(f"s.{c}")) \
                 .otherwise(F.col(f"t.{c}"))
         elif c in update_cols:
             expr = F.when(in_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))

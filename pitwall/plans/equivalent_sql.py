@@ -504,6 +504,17 @@ FROM stored s LEFT JOIN (
   UNION ALL SELECT 'qualifying', count(*) FROM qualifying
     WHERE file_date = (SELECT d FROM last)) x ON x.table_name = s.table_name"""
 
+LIVE_RUNNING_ORDER = _with(LAPS_STATE) + """
+SELECT race_id, driver_id, max(lap) AS laps_completed,
+       arg_max_null(position, lap) AS last_position,
+       CAST(sum(milliseconds) AS BIGINT) AS elapsed_ms, count(*) AS laps_received
+FROM laps_p GROUP BY race_id, driver_id"""
+
+LIVE_PIT_STOP_COUNTS = _with(PITS_STATE) + """
+SELECT race_id, driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS pit_ms,
+       arg_max_null(lap, stop) AS last_stop_lap
+FROM pits_p GROUP BY race_id, driver_id"""
+
 # Query name -> the statement of what it returns.
 BY_QUERY = {
     "race_summary": RACE_SUMMARY,
@@ -546,4 +557,8 @@ BY_QUERY = {
     "ingest_batch": INGEST_BATCH,
     "process_delivery": TABLE_ROW_COUNTS,
     "rebuild_from_scratch": TABLE_ROW_COUNTS,
+    "stream_driver_standings": DRIVER_STANDINGS,
+    "stream_constructor_standings": CONSTRUCTOR_STANDINGS,
+    "live_running_order": LIVE_RUNNING_ORDER,
+    "live_pit_stop_counts": LIVE_PIT_STOP_COUNTS,
 }

@@ -14,10 +14,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.writes import read_table
 from pitwall.plans import analytics, audits, current, ingest, marts, pipeline, reports
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import apply_settings, new_run_folder
 from pitwall.sources.raw import delivery_dates, raw_tables, read_delivery, read_raw
+from pitwall.streaming import deliveries, live
 
 SOURCE = current.DEFAULT_SOURCE
 
@@ -376,3 +378,93 @@ def partition_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def duplicate_result_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.duplicate_result_keys(_state(spark, raw_dir, "results"))
+
+
+# Streams -------------------------------------------------------------------------
+
+def _run_stream(start) -> None:
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _fact_stream(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    wh = _fresh(spark, f"stream-{name}")
+    _run_stream(lambda: deliveries.start_fact_stream(
+        spark, wh, name, raw_dir, f"{wh.root}/checkpoints/{name}", SOURCE,
+        glob=f"{name}.parquet"))
+    return wh.read(name)
+
+
+def _results_stream(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    wh = _fresh(spark, f"stream-{table}")
+    _run_stream(lambda: deliveries.start_results_stream(
+        spark, wh, raw_dir, raw_dir, f"{wh.root}/checkpoints/{table}", SOURCE,
+        outputs=(table,),
+        glob="results.parquet"))
+    return wh.read(table)
+
+
+def stream_ingest_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Processed results kept current by a stream over landing results deliveries."""
+    return _fact_stream(spark, raw_dir, "results")
+
+
+def stream_ingest_lap_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Processed lap times kept current by a stream, late laps included."""
+    return _fact_stream(spark, raw_dir, "lap_times")
+
+
+def stream_ingest_pit_stops(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Processed pit stops kept current by a stream."""
+    return _fact_stream(spark, raw_dir, "pit_stops")
+
+
+def stream_ingest_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Processed qualifying kept current by a stream."""
+    return _fact_stream(spark, raw_dir, "qualifying")
+
+
+def stream_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The race_results mart kept current from the results stream."""
+    return _results_stream(spark, raw_dir, "race_results")
+
+
+def stream_driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Driver standings recomputed for the seasons each micro-batch touched."""
+    wh = _fresh(spark, "stream-driver-standings")
+    _run_stream(lambda: deliveries.start_results_stream(
+        spark, wh, raw_dir, raw_dir, f"{wh.root}/checkpoints/standings", SOURCE,
+        outputs=("race_results", "driver_standings"), glob="results.parquet"))
+    return wh.read("driver_standings")
+
+
+def stream_constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Team standings recomputed for the seasons each micro-batch touched."""
+    wh = _fresh(spark, "stream-constructor-standings")
+    _run_stream(lambda: deliveries.start_results_stream(
+        spark, wh, raw_dir, raw_dir, f"{wh.root}/checkpoints/standings", SOURCE,
+        outputs=("race_results", "constructor_standings"), glob="results.parquet"))
+    return wh.read("constructor_standings")
+
+
+def stream_calculated_race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The scored table kept current from the results stream, merged column by column."""
+    return _results_stream(spark, raw_dir, "calculated_race_results")
+
+
+def live_running_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Laps completed, elapsed time and latest position per car, from the lap stream."""
+    out = new_run_folder(spark, "live-running-order")
+    _run_stream(lambda: live.start_running_order(spark, raw_dir, f"{out}/table",
+                                                 f"{out}/checkpoint", glob="lap_times.parquet"))
+    return read_table(spark, live.tally_spec(f"{out}/table", live.RUNNING_ORDER_SCHEMA))
+
+
+def live_pit_stop_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct stops, pit time and last stop lap per car, from the pit stream."""
+    out = new_run_folder(spark, "live-pit-counts")
+    _run_stream(lambda: live.start_pit_stop_counts(spark, raw_dir, f"{out}/table",
+                                                   f"{out}/checkpoint", glob="pit_stops.parquet"))
+    return read_table(spark, live.tally_spec(f"{out}/table", live.PIT_COUNTS_SCHEMA))

@@ -12,7 +12,8 @@ from conftest import assert_same_rows, duck, raw_dir
 # processed state directly and are cheap.
 REPLAYING = {"driver_standings", "constructor_standings", "scored_change_set_size",
              "ranked_drivers", "ranked_teams", "load_all_deliveries", "ingest_batch",
-             "process_delivery", "rebuild_from_scratch"}
+             "process_delivery", "rebuild_from_scratch", "stream_driver_standings",
+             "stream_constructor_standings", "live_running_order", "live_pit_stop_counts"}
 DIRECT = sorted(set(equivalent_sql.BY_QUERY) - REPLAYING)
 
 
