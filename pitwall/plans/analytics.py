@@ -267,7 +267,7 @@ def approx_lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_season_participation(results: DataFrame, races: DataFrame,
-                                rsd: float = 0.005) -> DataFrame:
+                                rsd: float = 0.01) -> DataFrame:
     """Approximate distinct drivers and teams per season (HyperLogLog++), exact entries."""
     r = results.join(races.select("race_id", "race_year"), "race_id")
     return r.groupBy("race_year").agg(

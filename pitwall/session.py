@@ -31,7 +31,12 @@ def build_session(master: str = "local[*]", app_name: str = "pitwall",
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
+    local = {}
+    if master.startswith("local"):
+        # Listing a few hundred local folders is faster on the driver than
+        # as a Spark job; clusters keep Spark's parallel listing.
+        local["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "512"
+    for key, value in {**SESSION_SETTINGS, **local, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_settings(spark)

@@ -7,6 +7,8 @@ registered afterwards, so writes can use dynamic partition overwrite.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,16 +46,26 @@ def create_typed_table(spark: SparkSession, name: str, schema: T.StructType, loc
               f"LOCATION {sql_string(location)}")
 
 
-def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
+_CREATE_LOCK = threading.Lock()
+_TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Registers (or refreshes) a catalog table over a Parquet folder.
 
-    Partitions written by path after the table was registered are added to
-    the catalog with ``RECOVER PARTITIONS``.
+    The table is created without catalog-tracked partitions, so partitions
+    that later path writes add are found by listing the folder; a refresh
+    after each write is all it needs.
     """
     if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION {sql_string(path)}")
-    elif partitioned:
-        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+        with _CREATE_LOCK:
+            before = spark.conf.get(_TRACK_PARTITIONS, "true")
+            spark.conf.set(_TRACK_PARTITIONS, "false")
+            try:
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} USING parquet "
+                          f"LOCATION {sql_string(path)}")
+            finally:
+                spark.conf.set(_TRACK_PARTITIONS, before)
     spark.catalog.refreshTable(name)
 
 
