@@ -468,3 +468,20 @@ def live_pit_stop_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     _run_stream(lambda: live.start_pit_stop_counts(spark, raw_dir, f"{out}/table",
                                                    f"{out}/checkpoint", glob="pit_stops.parquet"))
     return read_table(spark, live.tally_spec(f"{out}/table", live.PIT_COUNTS_SCHEMA))
+
+
+# Models --------------------------------------------------------------------------
+
+def podium_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Podium chance of every 2021 result, learned from earlier seasons."""
+    from pitwall.plans import models
+    return models.podium_model(_state(spark, raw_dir, "results"), _state(spark, raw_dir, "races"),
+                               _state(spark, raw_dir, "qualifying"))
+
+
+def finishing_position_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted finishing order of every 2021 result, learned from earlier seasons."""
+    from pitwall.plans import models
+    return models.finishing_position_model(_state(spark, raw_dir, "results"),
+                                           _state(spark, raw_dir, "races"),
+                                           _state(spark, raw_dir, "qualifying"))
