@@ -558,6 +558,7 @@ BY_QUERY = {
     "process_delivery": TABLE_ROW_COUNTS,
     "rebuild_from_scratch": TABLE_ROW_COUNTS,
     "stream_driver_standings": DRIVER_STANDINGS,
+    "standings_snapshot": DRIVER_STANDINGS,
     "stream_constructor_standings": CONSTRUCTOR_STANDINGS,
     "live_running_order": LIVE_RUNNING_ORDER,
     "live_pit_stop_counts": LIVE_PIT_STOP_COUNTS,
