@@ -178,25 +178,18 @@ def fail_on_duplicate_keys(df: DataFrame, keys, message: str) -> DataFrame:
     return df.withColumn("_keep", checked).where(F.col("_keep")).drop("_keep")
 
 
-def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
-               null_safe: bool = False) -> None:
-    """Keyed upsert: matched rows take every source column, new rows are inserted.
+def upsert_plan(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
+                null_safe: bool = False) -> DataFrame:
+    """The rows an upsert writes back: touched partitions' stored rows minus matches, plus ``df``.
 
-    Rows of other keys stay and nothing is deleted.  Keys compare with
-    ``=``, so a NULL key never matches and is inserted again on a rerun;
-    with ``null_safe`` NULL matches NULL, for keys such as a driver name
-    that can be unknown.  The first write creates the table.  Only the
-    partitions present in the change set are read (the semi join on the
-    partition column lets Spark prune the scan) and rewritten.
+    The stored scan is joined to the change set's partition values, so at
+    run time Spark prunes it to the touched partitions (dynamic partition
+    pruning); nothing else of the table is read.
     """
     src = with_partition_column(df, spec)
-    if not table_exists(spark, spec):
-        replace_table(src, spec)
-        return
     stored = read_table(spark, spec, with_partition=True)
-    touched = src.select(spec.partition).distinct() if spec.partition else None
-    if touched is not None:
-        stored = stored.join(touched, spec.partition, "left_semi")
+    if spec.partition:
+        stored = stored.join(src.select(spec.partition).distinct(), spec.partition, "left_semi")
     join_keys = list(keys) + ([spec.partition] if spec.partition and spec.partition not in keys
                               else [])
     if null_safe:
@@ -205,7 +198,23 @@ def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
         kept = stored.join(keys_df, cond, "left_anti")
     else:
         kept = stored.join(src.select(*join_keys), join_keys, "left_anti")
-    merged = kept.unionByName(src.select(*kept.columns))
+    return kept.unionByName(src.select(*kept.columns))
+
+
+def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
+               null_safe: bool = False) -> None:
+    """Keyed upsert: matched rows take every source column, new rows are inserted.
+
+    Rows of other keys stay and nothing is deleted.  Keys compare with
+    ``=``, so a NULL key never matches and is inserted again on a rerun;
+    with ``null_safe`` NULL matches NULL, for keys such as a driver name
+    that can be unknown.  The first write creates the table.  Only the
+    partitions present in the change set are read and rewritten.
+    """
+    if not table_exists(spark, spec):
+        replace_table(with_partition_column(df, spec), spec)
+        return
+    merged = upsert_plan(spark, df, spec, keys, null_safe)
     if spec.partition:
         overwrite_partitions(merged, spec)
     else:

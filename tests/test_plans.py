@@ -40,3 +40,20 @@ def test_lap_windows_reuse_the_race_partitioning(spark, data_root):
     plan = _plan(jobs.lap_time_stats(spark, raw_dir(data_root, "sf0.001")))
     # One exchange by race for the state, none more for the per-car aggregate.
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_upsert_reads_only_touched_partitions(spark, data_root):
+    from pitwall.operators.writes import upsert_plan
+    from pitwall.plans import ingest
+    from pitwall.plans.warehouse import Warehouse
+    from pitwall.session import new_run_folder
+
+    raw = raw_dir(data_root, "sf0.001")
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "plan"))
+    ingest.ingest_dataset(spark, wh, "results", read_delivery(spark, raw, "results", "2021-03-21"),
+                          "test")
+    weekly = ingest.shape_delivery("results", read_delivery(spark, raw, "results", "2021-03-28"),
+                                   "test")
+    plan = upsert_plan(spark, weekly, wh.spec("results"), ["result_id", "race_id"])
+    plan.write.format("noop").mode("overwrite").save()
+    assert "dynamicpruning" in _plan(plan)
