@@ -15,6 +15,7 @@ because an upsert of the same change set is idempotent.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -219,8 +220,8 @@ def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
         overwrite_partitions(merged, spec)
     else:
         # An unpartitioned table cannot be overwritten by a plan that reads it:
-        # stage the merged rows next to it first, then replace it from the stage.
-        stage = TableSpec(spec.path.rstrip("/") + "__stage", spec.columns)
+        # stage the merged rows in a new folder next to it, then replace it from there.
+        stage = TableSpec(f"{spec.path.rstrip('/')}__stage-{uuid.uuid4().hex}", spec.columns)
         replace_table(merged, stage)
         replace_table(spark.read.parquet(stage.path), spec)
 
@@ -271,6 +272,6 @@ def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, up
     if spec.partition:
         overwrite_partitions(merged, spec)
     else:
-        stage = TableSpec(spec.path.rstrip("/") + "__stage", spec.columns)
+        stage = TableSpec(f"{spec.path.rstrip('/')}__stage-{uuid.uuid4().hex}", spec.columns)
         replace_table(merged, stage)
         replace_table(spark.read.parquet(stage.path), spec)

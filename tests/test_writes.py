@@ -106,6 +106,7 @@ def test_column_merge_updates_only_listed_columns(spark):
     spec = TableSpec(f"{root}/m-{uuid.uuid4().hex}", MERGE_COLS, "race_year")
     t1 = datetime.datetime(2021, 3, 21, tzinfo=datetime.timezone.utc)
     t2 = datetime.datetime(2021, 3, 28, tzinfo=datetime.timezone.utc)
+    # Made-up scored rows for the test.
     first = spark.createDataFrame([(2020, "Red", 1, "A B", 10, 3, 15, 8),
                                    (2020, "Red", 2, "C D", 10, 5, 10, 6)], MERGE_SCHEMA)
     upsert_columns(spark, first, spec, ["driver_id", "race_id"],
@@ -130,3 +131,10 @@ def test_column_merge_rejects_duplicate_source_keys(spark):
     with pytest.raises(Exception, match="merge key"):
         upsert_columns(spark, dup, spec, ["driver_id", "race_id"],
                        ["position", "points", "calculated_points"], F.current_timestamp())
+
+
+def test_upsert_into_an_unpartitioned_table(spark):
+    spec = _spec(spark, partition=None)
+    upsert_all(spark, spark.createDataFrame([(1, 0, "a"), (2, 1, "b")], SCHEMA), spec, ["k"])
+    upsert_all(spark, spark.createDataFrame([(2, 1, "B"), (3, 1, "c")], SCHEMA), spec, ["k"])
+    assert _rows(spark, spec) == [(1, 0, "a"), (2, 1, "B"), (3, 1, "c")]
