@@ -75,18 +75,22 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows in stored order: visible columns, then a hidden partition column.
 
-    Rows are range-partitioned on the partition column and then
-    ``race_id`` (when the table has one): every write task gets a
-    contiguous slice, so each partition folder receives files from few
-    tasks, and a large partition (a whole season) is still split across
-    several tasks instead of landing in one.
+    Rows of a natural partition (a season, which grows with the data) are
+    range-partitioned on the partition column and then ``race_id``: every
+    write task gets a contiguous slice, so each folder receives files from
+    few tasks and a large season is still split across several tasks.
+    Rows of a derived, bounded partition are hashed on it instead.
     """
     cols = list(spec.columns) + ([spec.partition] if spec.hidden_partition else [])
     out = df.select(*cols)
     if spec.partition:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if spec.partition_of is not None:
+            # Derived partitions (race-id buckets) have a bounded size by
+            # construction: one task per partition, no sampling pass.
+            return out.repartition(n, spec.partition)
         order = [spec.partition] + (["race_id"] if "race_id" in spec.columns
                                     and spec.partition != "race_id" else [])
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartitionByRange(n, *order)
     return out
 
