@@ -101,10 +101,43 @@ def results_load_report(wh: Warehouse) -> ResultsLoadReport:
                              R.duplicate_keys(stored, ["race_id", "driver_id"]))
 
 
+def results_load_log_spec(wh: Warehouse) -> TableSpec:
+    """Post-load checks of the results table, one row per delivery loaded."""
+    return TableSpec(f"{wh.layer_path('processed')}/results_load_log",
+                     ("file_date", "races", "stored_rows", "duplicate_pairs"), "delivery",
+                     lambda df: df["file_date"])
+
+
+def log_results_load(wh: Warehouse, file_date: str) -> None:
+    """Records races, stored rows and (race, driver) pairs held twice, right after a load.
+
+    The three figures come from one scan of the table and are written as
+    the delivery's partition of the log, so a rerun replaces its entry.
+    """
+    report = results_load_report(wh)
+    per_race = report.rows_per_race.agg(F.count(F.lit(1)).alias("races"),
+                                        F.sum("rows").alias("stored_rows"))
+    dups = report.duplicate_keys.agg(F.count(F.lit(1)).alias("duplicate_pairs"))
+    row = (per_race.select("races", "stored_rows",
+                           F.lit(None).cast("bigint").alias("duplicate_pairs"))
+           .unionByName(dups.select(F.lit(None).cast("bigint").alias("races"),
+                                    F.lit(None).cast("bigint").alias("stored_rows"),
+                                    "duplicate_pairs"))
+           .agg(*[F.max(c).alias(c) for c in ("races", "stored_rows", "duplicate_pairs")])
+           .select(F.lit(file_date).alias("file_date"), "races",
+                   F.col("stored_rows").cast("bigint").alias("stored_rows"), "duplicate_pairs"))
+    overwrite_partitions(row, results_load_log_spec(wh))
+
+
 def ingest_results(spark, wh, raw_dir, file_date, data_source, now=None) -> ResultsLoadReport:
-    """Dedupes one results delivery by race and driver and upserts it by (result_id, race_id)."""
+    """Dedupes one results delivery by race and driver and upserts it by (result_id, race_id).
+
+    After the load, rows per race and duplicate (race, driver) pairs are
+    recorded in the results load log; the returned report holds both in full.
+    """
     ingest_dataset(spark, wh, "results", read_delivery(spark, raw_dir, "results", file_date),
                    data_source, now)
+    log_results_load(wh, file_date)
     return results_load_report(wh)
 
 

@@ -93,8 +93,11 @@ def ingest_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def ingest_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Processed results after upserting every delivery in date order."""
-    return _load_fact(spark, raw_dir, "results")
+    """Processed results after upserting every delivery in date order, checks logged per load."""
+    wh = _fresh(spark, "ingest-results")
+    for d in delivery_dates(spark, raw_dir, ["results"]):
+        ingest.ingest_results(spark, wh, raw_dir, d, SOURCE)
+    return wh.read("results")
 
 
 def ingest_pit_stops(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -89,3 +89,20 @@ def test_backfill_makes_the_replayed_delivery_win(spark, data_root):
     state = current.results(raw_tables(spark, raw)["results"])
     rest = state.join(again.select("result_id", "race_id"), ["result_id", "race_id"], "left_anti")
     _assert_same(got, rest.unionByName(again))
+
+
+def test_results_load_logs_checks_per_delivery(spark, data_root):
+    from pitwall.operators.writes import read_table
+    from pitwall.plans import ingest
+
+    raw = raw_dir(data_root, "sf0.001")
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "load-log"))
+    dates = delivery_dates(spark, raw, ["results"])
+    for d in dates:
+        report = ingest.ingest_results(spark, wh, raw, d, "test")
+    log = {r.file_date: r for r in read_table(spark, ingest.results_load_log_spec(wh)).collect()}
+    assert sorted(log) == dates
+    last = log[dates[-1]]
+    assert last.stored_rows == wh.read("results").count()
+    assert last.races == report.rows_per_race.count()
+    assert last.duplicate_pairs == report.duplicate_keys.count()
