@@ -1,8 +1,9 @@
 """The weekly run and its replays.
 
 ``process_delivery`` is what a trigger runs for one delivery date: load all
-eight datasets, then refresh race_results before the standings, then the
-scored table.  ``replay`` runs it for every delivery in date order, and
+eight datasets, then refresh race_results before the standings and the
+scored table.  Loads that no mart reads (pit stops, lap times, qualifying)
+run alongside the marts instead of before them.  ``replay`` runs it for every delivery in date order, and
 ``rebuild_from_scratch`` does so after dropping both layers.
 """
 
@@ -17,11 +18,15 @@ from pitwall.datasets import DATASETS
 from pitwall.functions.columns import run_time
 from pitwall.operators.writes import TableSpec, overwrite_partitions, read_table, table_exists
 from pitwall.plans import marts
-from pitwall.plans.ingest import ingest_batch, ingest_dataset, stored_row_counts
+from pitwall.plans.ingest import ingest_dataset, stored_row_counts
 from pitwall.plans.warehouse import ALL_TABLES, Warehouse, run_concurrently
 from pitwall.sources.raw import delivery_dates, read_delivery
 
 
+# Processed tables the presentation marts read.
+MART_INPUTS = ("circuits", "races", "constructors", "drivers", "results")
+
+
 def merge_log_spec(wh: Warehouse) -> TableSpec:
     """Per-delivery sizes of the scoring change set and of the scored table."""
     return TableSpec(f"{wh.layer_path('presentation')}/scored_merge_log",
@@ -88,8 +93,20 @@ def process_delivery(spark: SparkSession, wh: Warehouse, raw_dir: str, file_date
         raise ValueError(f"no delivery for {file_date}")
     now = run_time(now)
     wh.create_layers()
-    ingest_batch(spark, wh, raw_dir, file_date, data_source, now)
-    refresh_presentation(spark, wh, raw_dir, file_date, now)
+
+    def load(name):
+        return lambda: ingest_dataset(spark, wh, name,
+                                      read_delivery(spark, raw_dir, name, file_date),
+                                      data_source, now)
+
+    def marts_path():
+        # The marts read only results and the four snapshots, so they start as
+        # soon as those five are stored.
+        run_concurrently([load(n) for n in MART_INPUTS])
+        refresh_presentation(spark, wh, raw_dir, file_date, now)
+
+    others = [n for n in DATASETS if n not in MART_INPUTS]
+    run_concurrently([marts_path] + [load(n) for n in others])
     return stored_row_counts(wh, ALL_TABLES)
 
 
