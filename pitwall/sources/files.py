@@ -71,5 +71,5 @@ def read_dated_batch(spark: SparkSession, root: str, name: str, file_date: str)
 
 
 def file_date_from_path() -> F.Column:
-    """The delivery date of a row read from ``.../<file_date>/<file>``: the parent folder's name."""
+    """The delivery date of a row read from ``.../<file_date>/...``: that folder's name."""
     return F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/", 1)

@@ -25,6 +25,7 @@ from pitwall.operators.writes import upsert_all, upsert_columns
 from pitwall.plans import current, marts
 from pitwall.plans.ingest import shape_delivery
 from pitwall.plans.warehouse import Warehouse
+from pitwall.sources.files import file_date_from_path
 from pitwall.sources.raw import read_raw
 
 
@@ -44,6 +45,27 @@ def read_landing(spark: SparkSession, landing: str, name: str,
     return reader.parquet(landing)
 
 
+def read_landing_files(spark: SparkSession, root: str, name: str,
+                       max_files: int | None = None) -> DataFrame:
+    """A stream of one dataset's deliveries landing as raw files under ``root/<file_date>/``.
+
+    Each delivery folder holds the dataset's file (``results.json``,
+    ``circuits.csv``, ...) or folder of files (``lap_times/``,
+    ``qualifying/``) in its declared format; new delivery folders are
+    picked up as they appear.  ``file_date`` is the delivery folder's name,
+    read from each row's file path.
+    """
+    spec = DATASETS[name]
+    reader = spark.readStream.schema(spec.raw_schema).format(spec.file_format)
+    for key, value in spec.file_options.items():
+        reader = reader.option(key, value)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    pattern = spec.file_name if "." in spec.file_name else f"{spec.file_name}/*"
+    stream = reader.load(f"{root.rstrip('/')}/*/{pattern}")
+    return stream.withColumn("file_date", file_date_from_path()).drop("_metadata")
+
+
 def fact_batch_rows(name: str, batch: DataFrame, data_source: str, now) -> DataFrame:
     """Processed rows of one micro-batch: per-delivery dedupe, then the latest delivery per key."""
     shaped = shape_delivery(name, batch, data_source, now)
@@ -66,15 +88,21 @@ def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool) -> St
 
 def start_fact_stream(spark: SparkSession, wh: Warehouse, name: str, landing: str,
                       checkpoint: str, data_source: str, glob: str | None = None,
-                      max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keeps processed ``name`` (a fact) current from deliveries landing in ``landing``."""
+                      max_files: int | None = None, available_now: bool = True,
+                      raw_files: bool = False) -> StreamingQuery:
+    """Keeps processed ``name`` (a fact) current from deliveries landing in ``landing``.
+
+    Deliveries land as Parquet files carrying ``file_date``, or with
+    ``raw_files`` as the raw CSV/JSON files in ``landing/<file_date>/``.
+    """
     wh.create_layers()
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         apply_fact_batch(spark, wh, name, batch, data_source)
 
-    return _start(read_landing(spark, landing, name, glob, max_files), apply, checkpoint,
-                  available_now)
+    stream = (read_landing_files(spark, landing, name, max_files) if raw_files
+              else read_landing(spark, landing, name, glob, max_files))
+    return _start(stream, apply, checkpoint, available_now)
 
 
 def race_results_batch_rows(spark: SparkSession, raw_dir: str, batch: DataFrame,
@@ -115,14 +143,15 @@ def scored_batch_rows(spark: SparkSession, raw_dir: str, batch: DataFrame, data_
 def start_results_stream(spark: SparkSession, wh: Warehouse, raw_dir: str, landing: str,
                          checkpoint: str, data_source: str, outputs=("results",),
                          glob: str | None = None, max_files: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, raw_files: bool = False) -> StreamingQuery:
     """Keeps results and the marts built on them current from landing results deliveries.
 
     ``outputs`` picks the tables to maintain: ``results``, ``race_results``,
     ``driver_standings``, ``constructor_standings`` (both recompute the
     seasons the micro-batch touched, after race_results) and
     ``calculated_race_results`` (column-wise merge).  Dimension snapshots
-    are read from the raw tables in ``raw_dir`` for each delivery.
+    are read from the raw tables in ``raw_dir`` for each delivery.  With
+    ``raw_files`` the results land as raw JSON files in ``landing/<file_date>/``.
     """
     wh.create_layers()
     outputs = set(outputs)
@@ -161,5 +190,6 @@ def start_results_stream(spark: SparkSession, wh: Warehouse, raw_dir: str, landi
         finally:
             batch.unpersist()
 
-    return _start(read_landing(spark, landing, "results", glob, max_files), apply, checkpoint,
-                  available_now)
+    stream = (read_landing_files(spark, landing, "results", max_files) if raw_files
+              else read_landing(spark, landing, "results", glob, max_files))
+    return _start(stream, apply, checkpoint, available_now)

@@ -15,12 +15,12 @@ from conftest import raw_dir
 DATE = "2021-03-28"
 
 
-def _write_delivery_files(spark, raw, root, name):
+def write_delivery_files(spark, raw, root, name, date=DATE):
     """Writes one delivery of ``name`` in its raw file shape below ``root/<date>/``."""
     spec = DATASETS[name]
-    rows = read_delivery(spark, raw, name, DATE).drop("file_date")
-    path = delivery_path(root, DATE, name)
-    tmp = f"{root}/_stage/{name}"
+    rows = read_delivery(spark, raw, name, date).drop("file_date")
+    path = delivery_path(root, date, name)
+    tmp = f"{root}/_stage/{name}-{date}"
     if spec.file_format == "csv":
         header = spec.file_options.get("header") == "true"
         rows.coalesce(1 if header else 2).write.mode("overwrite") \
@@ -46,7 +46,7 @@ def _write_delivery_files(spark, raw, root, name):
 def test_file_delivery_round_trip(spark, data_root, name):
     raw = raw_dir(data_root, "sf0.001")
     root = f"{spark.sparkContext.getCheckpointDir()}/files-{uuid.uuid4().hex}".replace("file:", "")
-    _write_delivery_files(spark, raw, root, name)
+    write_delivery_files(spark, raw, root, name)
     got = read_dated_batch(spark, root, name, DATE)
     want = read_delivery(spark, raw, name, DATE)
     assert got.columns == want.columns

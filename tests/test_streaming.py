@@ -95,3 +95,23 @@ def test_live_running_order_with_late_and_repeated_rows(spark):
     got = sorted(tuple(r) for r in
                  read_table(spark, live.tally_spec(out, live.RUNNING_ORDER_SCHEMA)).collect())
     assert got == [(1, 7, 4, 1, 280000, 3), (1, 8, 1, 1, None, 1)]
+
+
+def test_stream_over_raw_delivery_files(spark, data_root):
+    from test_sources import write_delivery_files
+
+    raw = raw_dir(data_root, "sf0.001")
+    dates = delivery_dates(spark, raw, ["qualifying"])
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "stream-files"))
+    landing = f"{wh.root}/raw".replace("file:", "")
+    for d in dates[:2]:
+        write_delivery_files(spark, raw, landing, "qualifying", d)
+    ckpt = f"{wh.root}/ckpt"
+    _run(deliveries.start_fact_stream(spark, wh, "qualifying", landing, ckpt, "test",
+                                      raw_files=True))
+    for d in dates[2:]:
+        write_delivery_files(spark, raw, landing, "qualifying", d)
+    _run(deliveries.start_fact_stream(spark, wh, "qualifying", landing, ckpt, "test",
+                                      raw_files=True))
+    _same(wh.read("qualifying"), current.processed("qualifying", read_raw(spark, raw,
+                                                                           "qualifying")))
