@@ -289,3 +289,51 @@ def heavy_hitter_drivers_by_laps(lap_times: DataFrame, min_share: float = 0.01)
     return (counts.withColumn("share", F.col("est_rows") / total)
             .where(F.col("share") >= min_share)
             .select("driver_id", "est_rows", "share"))
+
+
+# Pit stops of a minute or longer are red-flag stoppages rather than service stops.
+RED_FLAG_MS = 60000
+
+
+def season_points_scale(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The points each finishing position earned in each season, as the results show it.
+
+    Per (season, classified position): finishes, the most common points
+    value (the lower one on a tie) and the range seen; the scored table's
+    uniform 10-to-1 scale replaces these era scales.
+    """
+    r = (results.where(F.col("position").isNotNull() & F.col("points").isNotNull())
+         .join(races.select("race_id", "race_year"), "race_id"))
+    per_value = r.groupBy("race_year", "position", "points").agg(F.count(F.lit(1)).alias("n"))
+    pick = F.min_by(F.col("points"), F.struct((-F.col("n")).alias("m"), F.col("points")))
+    return per_value.groupBy("race_year", "position").agg(
+        F.sum("n").alias("finishes"),
+        pick.cast("double").alias("usual_points"),
+        F.min("points").cast("double").alias("min_points"),
+        F.max("points").cast("double").alias("max_points"))
+
+
+def pit_stop_extremes(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per team and season: stops, red-flag stops, and the fastest service stop and its driver.
+
+    A stop's team is that of the car's result in the race (the lowest
+    result id when a driver holds two); stops without a result are skipped.
+    """
+    car = (results.groupBy("race_id", "driver_id")
+           .agg(F.min_by("constructor_id", "result_id").alias("constructor_id")))
+    stops = (pit_stops.join(car, ["race_id", "driver_id"])
+             .join(races.select("race_id", "race_year"), "race_id"))
+    service = F.col("milliseconds") < RED_FLAG_MS
+    per_team = stops.groupBy("constructor_id", "race_year").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.count_if(F.col("milliseconds") >= RED_FLAG_MS).alias("red_flag_stops"),
+        F.min(F.when(service, F.col("milliseconds"))).alias("fastest_ms"))
+    fastest = (stops.join(per_team.select("constructor_id", "race_year", "fastest_ms"),
+                          ["constructor_id", "race_year"])
+               .where(F.col("milliseconds") == F.col("fastest_ms"))
+               .groupBy("constructor_id", "race_year")
+               .agg(F.when(F.countDistinct("driver_id") == 1, F.max("driver_id"))
+                    .alias("fastest_driver_id")))
+    return per_team.join(fastest, ["constructor_id", "race_year"], "left").select(
+        "constructor_id", "race_year", "stops", "red_flag_stops", "fastest_ms",
+        "fastest_driver_id")

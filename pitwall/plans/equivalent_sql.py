@@ -515,6 +515,32 @@ SELECT race_id, driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT)
        arg_max_null(lap, stop) AS last_stop_lap
 FROM pits_p GROUP BY race_id, driver_id"""
 
+SEASON_POINTS_SCALE = _with(RESULTS_STATE, RACES_LATEST, """v AS (
+  SELECT y.race_year, x.position, x.points, count(*) AS n
+  FROM results_p x JOIN races_l y ON y.race_id = x.race_id
+  WHERE x.position IS NOT NULL AND x.points IS NOT NULL
+  GROUP BY y.race_year, x.position, x.points)""") + """
+SELECT race_year, position, sum(n) AS finishes,
+       CAST(arg_min(points, (-n, points)) AS DOUBLE) AS usual_points,
+       CAST(min(points) AS DOUBLE) AS min_points, CAST(max(points) AS DOUBLE) AS max_points
+FROM v GROUP BY race_year, position"""
+
+PIT_STOP_EXTREMES = _with(PITS_STATE, RESULTS_STATE, RACES_LATEST, """car AS (
+  SELECT race_id, driver_id, arg_min(constructor_id, result_id) AS constructor_id
+  FROM results_p GROUP BY race_id, driver_id)""", """s AS (
+  SELECT c.constructor_id, y.race_year, p.driver_id, p.milliseconds
+  FROM pits_p p JOIN car c ON c.race_id = p.race_id AND c.driver_id = p.driver_id
+  JOIN races_l y ON y.race_id = p.race_id)""", """t AS (
+  SELECT constructor_id, race_year, count(*) AS stops,
+         count(*) FILTER (WHERE milliseconds >= 60000) AS red_flag_stops,
+         min(milliseconds) FILTER (WHERE milliseconds < 60000) AS fastest_ms
+  FROM s GROUP BY constructor_id, race_year)""") + """
+SELECT t.constructor_id, t.race_year, t.stops, t.red_flag_stops, t.fastest_ms,
+       (SELECT CASE WHEN count(DISTINCT s.driver_id) = 1 THEN max(s.driver_id) END FROM s
+        WHERE s.constructor_id = t.constructor_id AND s.race_year = t.race_year
+          AND s.milliseconds = t.fastest_ms) AS fastest_driver_id
+FROM t"""
+
 # Query name -> the statement of what it returns.
 BY_QUERY = {
     "race_summary": RACE_SUMMARY,
@@ -559,6 +585,8 @@ BY_QUERY = {
     "rebuild_from_scratch": TABLE_ROW_COUNTS,
     "stream_driver_standings": DRIVER_STANDINGS,
     "standings_snapshot": DRIVER_STANDINGS,
+    "season_points_scale": SEASON_POINTS_SCALE,
+    "pit_stop_extremes": PIT_STOP_EXTREMES,
     "stream_constructor_standings": CONSTRUCTOR_STANDINGS,
     "live_running_order": LIVE_RUNNING_ORDER,
     "live_pit_stop_counts": LIVE_PIT_STOP_COUNTS,

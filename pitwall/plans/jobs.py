@@ -488,3 +488,16 @@ def finishing_position_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.finishing_position_model(_state(spark, raw_dir, "results"),
                                            _state(spark, raw_dir, "races"),
                                            _state(spark, raw_dir, "qualifying"))
+
+
+def season_points_scale(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Points per classified position in each season, as awarded in the stored results."""
+    return analytics.season_points_scale(_state(spark, raw_dir, "results"),
+                                         _state(spark, raw_dir, "races"))
+
+
+def pit_stop_extremes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stops, red-flag stops and the fastest service stop per team and season."""
+    return analytics.pit_stop_extremes(_state(spark, raw_dir, "pit_stops"),
+                                       _state(spark, raw_dir, "results"),
+                                       _state(spark, raw_dir, "races"))
