@@ -27,7 +27,7 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, raw_dir: str, name: str, file_date: str) -> DataFrame:
-    """One delivery of one dataset (S7); the date filter reaches the scan."""
+    """One delivery of one dataset; the date filter reaches the scan."""
     return read_raw(spark, raw_dir, name).where(F.col("file_date") == F.lit(file_date))
 
 
