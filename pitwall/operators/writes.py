@@ -72,7 +72,7 @@ def with_partition_column(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
-def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
+def _layout(df: DataFrame, spec: TableSpec, repartition: bool = True) -> DataFrame:
     """Rows in stored order: visible columns, then a hidden partition column.
 
     Rows of a natural partition (a season, which grows with the data) are
@@ -83,7 +83,7 @@ def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """
     cols = list(spec.columns) + ([spec.partition] if spec.hidden_partition else [])
     out = df.select(*cols)
-    if spec.partition:
+    if spec.partition and repartition:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if spec.partition_of is not None:
             # Derived partitions (race-id buckets) have a bounded size by
@@ -95,13 +95,15 @@ def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     return out
 
 
-def replace_table(df: DataFrame, spec: TableSpec) -> None:
+def replace_table(df: DataFrame, spec: TableSpec, repartition: bool = True) -> None:
     """Replaces all rows of the table (static overwrite).
 
     The plan must not read the table it replaces; snapshot dimensions read
-    only their delivery, so this holds for them.
+    only their delivery, so this holds for them.  ``repartition=False``
+    keeps the rows' current partitioning, for input already hash-partitioned
+    on the table's partition value.
     """
-    writer = _layout(with_partition_column(df, spec), spec).write.mode("overwrite")
+    writer = _layout(with_partition_column(df, spec), spec, repartition).write.mode("overwrite")
     if spec.partition:
         writer = writer.partitionBy(spec.partition)
     writer.parquet(spec.path)
@@ -153,17 +155,23 @@ def drop_batch_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec) -
     overwrite_partitions(keep_none, spec)
 
 
-def fail_on_conflicting_keys(df: DataFrame, keys, compare_cols, message: str) -> DataFrame:
+def fail_on_conflicting_keys(df: DataFrame, keys, compare_cols, message: str,
+                             cluster=()) -> DataFrame:
     """Collapses verbatim repeats and fails the job on two different rows for one key.
 
     One window over the key does both: ``row_number`` keeps one row per
     key, and the key's smallest and largest row differing means a
     conflict, raised inside the plan so the write never commits.  Rows
-    with a NULL key part are exempt from the check.
+    with a NULL key part are exempt from the check.  ``cluster`` adds
+    expressions that are functions of the key (a partition value, say) to
+    the window's partitioning, so a later write partitioned on them needs
+    no second shuffle.
     """
     row = F.struct(*[F.col(c) for c in compare_cols])
-    w = Window.partitionBy(*keys)
-    first = F.row_number().over(w.orderBy(*[F.col(c).asc_nulls_first() for c in compare_cols]))
+    w = Window.partitionBy(*cluster, *keys)
+    # Rows kept by row_number are verbatim copies of each other (or the job
+    # fails), so any order among them will do: sort by the key alone.
+    first = F.row_number().over(w.orderBy(*[F.col(k) for k in keys]))
     conflict = ~F.min(row).over(w).eqNullSafe(F.max(row).over(w))
     keyed = F.lit(True)
     for k in keys:

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.datasets import DATASETS, DIMENSIONS, shape
+from pitwall.datasets import DATASETS, DIMENSIONS, race_bucket, shape
 from pitwall.functions.columns import run_time
 from pitwall.operators import relational as R
 from pitwall.operators.dedupe import dedupe_results_delivery
@@ -40,10 +40,15 @@ def shape_delivery(name: str, delivery: DataFrame, data_source: str,
         delivery = dedupe_results_delivery(delivery)
     shaped = shape(name, delivery, F.lit(data_source), now)
     if spec.kind == "fact" and name != "results":
+        # One shuffle by race-id bucket serves both the key check (its groups
+        # lie inside one bucket) and a write partitioned by bucket.
+        bucket = race_bucket(F.col("race_id"))
+        n = int(shaped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         compare = [c for c in spec.out_columns if c not in ("ingestion_date", "data_source")]
         shaped = fail_on_conflicting_keys(
-            shaped, list(spec.keys) + ["file_date"], compare,
-            f"{name}: one delivery holds two different rows for one key {spec.keys}")
+            shaped.repartition(n, bucket), list(spec.keys) + ["file_date"], compare,
+            f"{name}: one delivery holds two different rows for one key {spec.keys}",
+            cluster=[bucket])
     return shaped
 
 
@@ -54,6 +59,9 @@ def ingest_dataset(spark: SparkSession, wh: Warehouse, name: str, delivery: Data
     spec = wh.spec(name)
     if name in DIMENSIONS:
         replace_table(shaped, spec)
+    elif name != "results" and not table_exists(spark, spec):
+        # First load: the rows are already hash-partitioned by bucket.
+        replace_table(shaped, spec, repartition=False)
     else:
         upsert_all(spark, shaped, spec, list(DATASETS[name].keys))
     wh.register(name)
