@@ -106,3 +106,27 @@ def test_results_load_logs_checks_per_delivery(spark, data_root):
     assert last.stored_rows == wh.read("results").count()
     assert last.races == report.rows_per_race.count()
     assert last.duplicate_pairs == report.duplicate_keys.count()
+
+
+LAP_SCHEMA = ("raceId bigint, driverId bigint, lap int, position int, time string, "
+              "milliseconds int, file_date string")
+
+
+def test_conflicting_delivery_fails_without_writing(spark):
+    from pitwall.plans import ingest
+
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "conflict"))
+    # Made-up lap rows: the same lap sent twice with different times in one delivery.
+    bad = spark.createDataFrame([(1, 7, 1, 3, "1:40.000", 100000, "2021-03-21"),
+                                 (1, 7, 1, 3, "1:41.000", 101000, "2021-03-21")], LAP_SCHEMA)
+    with pytest.raises(Exception, match="two different rows"):
+        ingest.ingest_dataset(spark, wh, "lap_times", bad, "test")
+    assert not wh.exists("lap_times")
+    good = spark.createDataFrame([(1, 7, 1, 3, "1:40.000", 100000, "2021-03-21"),
+                                  (1, 7, 1, 3, "1:40.000", 100000, "2021-03-21")], LAP_SCHEMA)
+    ingest.ingest_dataset(spark, wh, "lap_times", good, "test")
+    assert wh.read("lap_times").count() == 1
+    later = bad.withColumn("file_date", F.lit("2021-03-28"))
+    with pytest.raises(Exception, match="two different rows"):
+        ingest.ingest_dataset(spark, wh, "lap_times", later, "test")
+    assert [r.file_date for r in wh.read("lap_times").collect()] == ["2021-03-21"]
