@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lap_time_ms
+from pitwall.operators.sweep import SWEEP_SCHEMA, rank_rounds
 
 
 def _one_or_null(cond, value) -> F.Column:
@@ -149,30 +150,56 @@ def grid_to_finish_gain(results: DataFrame, races: DataFrame) -> DataFrame:
         F.max("gain").cast("int").alias("best_gain"))
 
 
-def standings_progression(results: DataFrame, races: DataFrame) -> DataFrame:
+# Rounds of a season ranked together by one task of the standings sweep.
+ROUNDS_PER_BLOCK = 32
+
+
+def standings_progression(results: DataFrame, races: DataFrame,
+                          rounds_per_block: int = ROUNDS_PER_BLOCK) -> DataFrame:
     """Cumulative points, wins and championship rank of each driver after each of their rounds.
 
-    The standings after round r include every driver who has raced by r,
-    so each driver's totals are carried forward over the season's rounds:
-    one row per (season, round, driver active by then).  Cumulative sums are
-    windows per (season, driver); ranks are windows per (season, round).
+    The standings after round r include every driver who has raced by r.
+    Each driver's running totals are a window over that driver's rounds of
+    the season.  Ranks come from a sweep over blocks of rounds: a block's
+    group receives the standing each earlier driver carries into it plus the
+    block's own updates, so the rows copied per season are drivers times
+    blocks, not drivers times rounds, and no group holds more than one
+    block's results and one standing per driver.
     """
-    r = results.join(races.select("race_id", "race_year", "round"), "race_id")
+    # A race without a round number cannot be placed in the season's order.
+    r = (results.join(races.select("race_id", "race_year", "round"), "race_id")
+         .where(F.col("round").isNotNull()))
     per_round = r.groupBy("race_year", "driver_id", "round").agg(
         F.sum("points").alias("pts"), F.count_if(F.col("position") == 1).alias("w"))
-    rounds = r.select("race_year", "round").distinct()
-    first = per_round.groupBy("race_year", "driver_id").agg(F.min("round").alias("first_round"))
-    grid = (first.join(rounds, "race_year").where(F.col("round") >= F.col("first_round"))
-            .join(per_round, ["race_year", "driver_id", "round"], "left"))
     wd = (Window.partitionBy("race_year", "driver_id").orderBy("round")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    state = grid.select(
+    events = per_round.select(
         "race_year", "driver_id", "round",
         F.sum("pts").over(wd).cast("double").alias("cum_points"),
-        F.sum(F.coalesce("w", F.lit(0))).over(wd).cast("bigint").alias("cum_wins"))
-    wr = Window.partitionBy("race_year", "round").orderBy(F.col("cum_points").desc_nulls_last(),
-                                                         F.col("cum_wins").desc_nulls_last())
-    ranked = state.withColumn("rank_after", F.rank().over(wr))
+        F.sum("w").over(wd).cast("bigint").alias("cum_wins"),
+        F.floor(F.col("round") / rounds_per_block).cast("int").alias("block"))
+    # Standing at the end of each block a driver raced in, carried forward to later blocks.
+    wb = Window.partitionBy("race_year", "driver_id", "block").orderBy(F.col("round").desc())
+    block_end = (events.withColumn("_n", F.row_number().over(wb)).where(F.col("_n") == 1)
+                 .select("race_year", "driver_id", "block",
+                         F.struct("cum_points", "cum_wins").alias("s")))
+    first = events.groupBy("race_year", "driver_id").agg(F.min("block").alias("first_block"))
+    blocks = events.select("race_year", "block").distinct()
+    wc = (Window.partitionBy("race_year", "driver_id").orderBy("block")
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (first.join(blocks, "race_year").where(F.col("block") > F.col("first_block"))
+               .unionByName(first.select("race_year", "driver_id",
+                                         F.col("first_block").alias("block"), "first_block"))
+               .join(block_end, ["race_year", "driver_id", "block"], "left")
+               .withColumn("c", F.last("s", ignorenulls=True).over(wc))
+               .where(F.col("c").isNotNull())
+               .select("race_year", "block", "driver_id", F.lit(0).alias("kind"),
+                       F.lit(-1).alias("round"), F.col("c.cum_points").alias("cum_points"),
+                       F.col("c.cum_wins").alias("cum_wins")))
+    updates = events.select("race_year", "block", "driver_id", F.lit(1).alias("kind"), "round",
+                            "cum_points", "cum_wins")
+    ranked = carried.unionByName(updates).groupBy("race_year", "block").applyInPandas(
+        rank_rounds, SWEEP_SCHEMA)
     return r.select("race_id", "driver_id", "race_year", "round").join(
         ranked, ["race_year", "driver_id", "round"]).select(
         "race_id", "driver_id", "race_year", "round", "cum_points", "cum_wins", "rank_after")

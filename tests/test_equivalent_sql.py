@@ -30,3 +30,15 @@ def test_direct_jobs_match_sql(spark, data_root, name, data):
 def test_replaying_jobs_match_sql(spark, data_root, name):
     raw = raw_dir(data_root, "sf0.001")
     assert_same_rows(getattr(jobs, name)(spark, raw), duck(raw), equivalent_sql.BY_QUERY[name])
+
+
+@pytest.mark.parametrize("block", [1, 2, 5])
+def test_standings_progression_for_any_block_width(spark, data_root, block):
+    from pitwall.plans import analytics, current
+    from pitwall.sources.raw import read_raw
+
+    raw = raw_dir(data_root, "sf0.01")
+    got = analytics.standings_progression(
+        current.results(read_raw(spark, raw, "results")),
+        current.dimension("races", read_raw(spark, raw, "races")), rounds_per_block=block)
+    assert_same_rows(got, duck(raw), equivalent_sql.STANDINGS_PROGRESSION)
