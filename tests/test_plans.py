@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, no Python in the hot path, no cartesian products."""
+"""Physical plans: filters reach the scan, no row-at-a-time Python, no cartesian products."""
 
 import pytest
 
@@ -29,7 +29,7 @@ def test_delivery_date_is_pushed_into_the_scan(spark, data_root):
 
 
 @pytest.mark.parametrize("name", DIRECT)
-def test_no_python_or_cartesian_product(spark, data_root, name):
+def test_no_row_python_udfs_or_cartesian_product(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, raw_dir(data_root, "sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
