@@ -257,78 +257,94 @@ def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Analytics ---------------------------------------------------------------------
 
 def race_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Winner, pole sitter, fastest lap, starters and classified finishers of every race."""
     return analytics.race_summary(_state(spark, raw_dir, "results"),
                                   _state(spark, raw_dir, "races"),
                                   _state(spark, raw_dir, "lap_times"))
 
 
 def lap_position_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Places gained and lost from lap to lap, per car and race."""
     return analytics.lap_position_changes(_state(spark, raw_dir, "lap_times"))
 
 
 def driver_career_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Career starts, wins, podiums, poles, points and active seasons per driver."""
     return analytics.driver_career_summary(_state(spark, raw_dir, "results"),
                                            _state(spark, raw_dir, "races"),
                                            _state(spark, raw_dir, "drivers"))
 
 
 def constructor_season_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Entries, drivers, wins, podiums and points per team and season."""
     return analytics.constructor_season_summary(_state(spark, raw_dir, "results"),
                                                 _state(spark, raw_dir, "races"),
                                                 _state(spark, raw_dir, "constructors"))
 
 
 def fastest_lap_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every lap equal to its race's fastest recorded lap."""
     return analytics.fastest_lap_per_race(_state(spark, raw_dir, "lap_times"))
 
 
 def lap_time_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lap count, best, mean, spread and clean mean lap time per car and race."""
     return analytics.lap_time_stats(_state(spark, raw_dir, "lap_times"))
 
 
 def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stops, total and fastest stationary time and the laps stopped on, per car and race."""
     return analytics.pit_stop_summary(_state(spark, raw_dir, "pit_stops"))
 
 
 def grid_to_finish_gain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Places gained from grid to finish per driver and season."""
     return analytics.grid_to_finish_gain(_state(spark, raw_dir, "results"),
                                          _state(spark, raw_dir, "races"))
 
 
 def standings_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cumulative points, wins and championship rank after each of a driver's rounds."""
     return analytics.standings_progression(_state(spark, raw_dir, "results"),
                                            _state(spark, raw_dir, "races"))
 
 
 def teammate_head_to_head(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Races each of two teammates finished ahead, per team, season and pair."""
     return analytics.teammate_head_to_head(_state(spark, raw_dir, "results"),
                                            _state(spark, raw_dir, "races"))
 
 
 def circuit_lap_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The all-time fastest lap of every circuit."""
     return analytics.circuit_lap_records(_state(spark, raw_dir, "lap_times"),
                                          _state(spark, raw_dir, "races"),
                                          _state(spark, raw_dir, "circuits"))
 
 
 def gap_to_leader(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Elapsed time, gap to the leader and running rank of every car on every lap."""
     return analytics.gap_to_leader(_state(spark, raw_dir, "lap_times"))
 
 
 def qualifying_best_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Session times in milliseconds and the best of them per qualifying entry."""
     return analytics.qualifying_best_times(_state(spark, raw_dir, "qualifying"))
 
 
 def approx_lap_time_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile lap time per race."""
     return analytics.approx_lap_time_quantiles(_state(spark, raw_dir, "lap_times"))
 
 
 def approx_season_participation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct drivers and teams, and exact entries, per season."""
     return analytics.approx_season_participation(_state(spark, raw_dir, "results"),
                                                  _state(spark, raw_dir, "races"))
 
 
 def heavy_hitter_drivers_by_laps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Drivers holding at least 1% of all lap rows, with their counts."""
     return analytics.heavy_hitter_drivers_by_laps(_state(spark, raw_dir, "lap_times"))
 
 
@@ -343,43 +359,52 @@ def validate_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def orphan_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored results the denormalised mart drops, with the dimension each lacks."""
     return audits.orphan_results(*[_state(spark, raw_dir, n) for n in
                                    ("results", "races", "circuits", "drivers", "constructors")])
 
 
 def validate_lap_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lap rows with impossible values or conflicting repeats, counted per rule."""
     return audits.validate_lap_times(_raw(spark, raw_dir)["lap_times"])
 
 
 def unparsable_race_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Calendar rows whose start time cannot be read."""
     return audits.unparsable_race_times(_raw(spark, raw_dir)["races"])
 
 
 def namesake_collisions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full names shared by several drivers, with the races and seasons they shared."""
     return audits.namesake_collisions(_state(spark, raw_dir, "drivers"),
                                       _state(spark, raw_dir, "results"),
                                       _state(spark, raw_dir, "races"))
 
 
 def result_corrections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Results re-sent by later deliveries: first and latest values and whether they changed."""
     return audits.result_corrections(_raw(spark, raw_dir)["results"])
 
 
 def late_fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lap, pit and qualifying rows delivered after their race's first results."""
     raw = _raw(spark, raw_dir)
     return audits.late_fact_rows(raw["results"], {n: raw[n] for n in
                                                   ("lap_times", "pit_stops", "qualifying")})
 
 
 def driver_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Driver attributes that changed between consecutive deliveries."""
     return audits.driver_snapshot_changes(_raw(spark, raw_dir)["drivers"])
 
 
 def partition_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored results per race, highest race first."""
     return audits.partition_row_counts(_state(spark, raw_dir, "results"))
 
 
 def duplicate_result_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """(race, driver) pairs held by more than one stored result."""
     return audits.duplicate_result_keys(_state(spark, raw_dir, "results"))
 
 
