@@ -15,14 +15,17 @@ because an upsert of the same change set is idempotent.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
+SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,43 @@ def table_exists(spark: SparkSession, spec: TableSpec) -> bool:
     return path_exists(spark, f"{spec.path}/{SUCCESS_MARKER}")
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def save_schema(spark: SparkSession, spec: TableSpec, schema: T.StructType) -> None:
+    """Keeps the table's schema next to its data (readers skip ``_`` files).
+
+    A table whose writes held no rows has no data file to take a schema
+    from; with this file it still reads back, empty and typed.
+    """
+    fs, hpath = _fs(spark, f"{spec.path}/{SCHEMA_FILE}")
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        out.close()
+
+
+def stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType | None:
+    fs, hpath = _fs(spark, f"{spec.path}/{SCHEMA_FILE}")
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
 def read_table(spark: SparkSession, spec: TableSpec, with_partition: bool = False) -> DataFrame:
     """The stored rows in visible column order (plus the hidden partition if asked)."""
-    df = spark.read.parquet(spec.path)
+    schema = stored_schema(spark, spec)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(spec.path)
     cols = list(spec.columns)
     if with_partition and spec.hidden_partition:
         cols.append(spec.partition)
@@ -103,10 +140,12 @@ def replace_table(df: DataFrame, spec: TableSpec, repartition: bool = True) -> N
     keeps the rows' current partitioning, for input already hash-partitioned
     on the table's partition value.
     """
-    writer = _layout(with_partition_column(df, spec), spec, repartition).write.mode("overwrite")
+    laid_out = _layout(with_partition_column(df, spec), spec, repartition)
+    writer = laid_out.write.mode("overwrite")
     if spec.partition:
         writer = writer.partitionBy(spec.partition)
     writer.parquet(spec.path)
+    save_schema(df.sparkSession, spec, laid_out.schema)
 
 
 def replace_table_partitioned(df: DataFrame, spec: TableSpec) -> None:
