@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.datasets import DATASETS, race_bucket
-from pitwall.operators.writes import TableSpec, read_table, table_exists
+from pitwall.operators.writes import TableSpec, read_table, stored_schema, table_exists
 from pitwall.sources import catalog
 
 PROCESSED = tuple(DATASETS)
@@ -95,7 +95,9 @@ class Warehouse:
     def register(self, table: str) -> None:
         """Registers the table in its layer's database after a write."""
         self.create_layers()
-        catalog.register_table(self.spark, self.qualified(table), self.spec(table).path)
+        spec = self.spec(table)
+        catalog.register_table(self.spark, self.qualified(table), spec.path,
+                               stored_schema(self.spark, spec), spec.partition)
 
     def reset(self) -> None:
         """Drops both layers' databases and moves to new, empty folders.

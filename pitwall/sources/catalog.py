@@ -50,19 +50,26 @@ _CREATE_LOCK = threading.Lock()
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
+def register_table(spark: SparkSession, name: str, path: str,
+                   schema: T.StructType | None = None, partition: str | None = None) -> None:
     """Registers (or refreshes) a catalog table over a Parquet folder.
 
     The table is created without catalog-tracked partitions, so partitions
     that later path writes add are found by listing the folder; a refresh
-    after each write is all it needs.
+    after each write is all it needs.  With ``schema`` the table is declared
+    with it, so a table without data files yet registers too.
     """
     if not spark.catalog.tableExists(name):
+        cols = ""
+        if schema is not None:
+            cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                                    for f in schema.fields) + ")"
+        part = f" PARTITIONED BY (`{partition}`)" if schema is not None and partition else ""
         with _CREATE_LOCK:
             before = spark.conf.get(_TRACK_PARTITIONS, "true")
             spark.conf.set(_TRACK_PARTITIONS, "false")
             try:
-                spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} USING parquet "
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)}{cols} USING parquet{part} "
                           f"LOCATION {sql_string(path)}")
             finally:
                 spark.conf.set(_TRACK_PARTITIONS, before)

@@ -130,3 +130,26 @@ def test_conflicting_delivery_fails_without_writing(spark):
     with pytest.raises(Exception, match="two different rows"):
         ingest.ingest_dataset(spark, wh, "lap_times", later, "test")
     assert [r.file_date for r in wh.read("lap_times").collect()] == ["2021-03-21"]
+
+
+def test_first_delivery_without_rows_for_a_fact(spark, data_root):
+    from pitwall.plans import ingest
+    from pitwall.sources.raw import read_raw as raw_table
+
+    src = raw_dir(data_root, "sf0.001")
+    folder = new_run_folder(spark, "raw-copy")
+    dates = delivery_dates(spark, src)
+    for name in ("circuits", "races", "constructors", "drivers", "results", "pit_stops",
+                 "lap_times", "qualifying"):
+        df = raw_table(spark, src, name)
+        if name == "pit_stops":
+            df = df.where(F.col("file_date") != dates[0])
+        df.write.parquet(f"{folder}/{name}.parquet")
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "empty-fact"))
+    first = {r.table_name: r for r in ingest.ingest_batch(spark, wh, folder, dates[0],
+                                                          "test").collect()}
+    assert (first["pit_stops"].delivered, first["pit_stops"].stored) == (0, 0)
+    assert first["results"].stored > 0
+    second = {r.table_name: r for r in ingest.ingest_batch(spark, wh, folder, dates[1],
+                                                           "test").collect()}
+    assert second["pit_stops"].stored == second["pit_stops"].delivered > 0
