@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.plans import current, jobs, pipeline
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_folder
-from pitwall.sources.raw import delivery_dates, raw_tables
+from pitwall.sources.raw import delivery_dates, raw_tables, read_delivery
 
 from conftest import raw_dir, rows_of, same_rows
 
@@ -153,3 +153,35 @@ def test_first_delivery_without_rows_for_a_fact(spark, data_root):
     second = {r.table_name: r for r in ingest.ingest_batch(spark, wh, folder, dates[1],
                                                            "test").collect()}
     assert second["pit_stops"].stored == second["pit_stops"].delivered > 0
+
+
+def test_partition_reload_leaves_other_races_files_alone(spark, data_root):
+    import os
+
+    from pitwall.plans import ingest
+
+    raw = raw_dir(data_root, "sf0.001")
+    dates = delivery_dates(spark, raw, ["results"])
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "reload-files"))
+    ingest.reload_result_partitions(spark, wh, raw, dates[0], "test")
+    path = ingest.reloaded_results_spec(wh).path.replace("file:", "")
+
+    def files():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    weekly = {r.raceId for r in read_delivery(spark, raw, "results", dates[1])
+              .select("raceId").distinct().collect()}
+    ingest.reload_result_partitions(spark, wh, raw, dates[1], "test")
+    after = files()
+    for f, t in before.items():
+        race = int(f.split("race_id=")[1].split(os.sep)[0])
+        if race not in weekly:
+            assert after.get(f) == t, f
+    empty = wh.root + "/no-deliveries"
+    for name in ("results",):
+        read_delivery(spark, raw, name, dates[1]).where(F.lit(False)) \
+            .write.parquet(f"{empty}/{name}.parquet")
+    ingest.reload_result_partitions(spark, wh, empty, dates[1], "test")
+    assert files() == after
