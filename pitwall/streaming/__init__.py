@@ -1,0 +1 @@
+"""Streaming loads, stream-maintained marts and live timing tallies."""
