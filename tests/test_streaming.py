@@ -115,3 +115,23 @@ def test_stream_over_raw_delivery_files(spark, data_root):
                                       raw_files=True))
     _same(wh.read("qualifying"), current.processed("qualifying", read_raw(spark, raw,
                                                                            "qualifying")))
+
+
+def test_live_pit_stop_counts_with_late_and_corrected_stops(spark):
+    root = new_run_folder(spark, "live-pits")
+    # Made-up pit rows: a repeat, a late stop and a stop corrected by a later delivery.
+    rows = [(3, 9, 1, 12, "14:01:00", "22.100", 22100, "2021-03-21"),
+            (3, 9, 1, 12, "14:01:00", "22.100", 22100, "2021-03-21"),
+            (3, 9, 2, 30, "14:30:00", "21.000", 21000, "2021-03-21"),
+            (3, 9, 2, 31, "14:31:00", "20.500", 20500, "2021-03-28"),
+            (3, 9, 3, 45, "14:50:00", "\\N", None, "2021-03-28")]
+    schema = ("raceId bigint, driverId bigint, stop int, lap int, time string, "
+              "duration string, milliseconds int, file_date string")
+    df = spark.createDataFrame(rows, schema)
+    for i, d in enumerate(["2021-03-21", "2021-03-28"]):
+        df.where(F.col("file_date") == d).coalesce(1).write.parquet(f"{root}/landing/f{i}")
+    out = f"{root}/{uuid.uuid4().hex}"
+    _run(live.start_pit_stop_counts(spark, f"{root}/landing", out, f"{root}/ckpt", max_files=1))
+    got = [tuple(r) for r in
+           read_table(spark, live.tally_spec(out, live.PIT_COUNTS_SCHEMA)).collect()]
+    assert got == [(3, 9, 3, 42600, 45)]
