@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pitwall.llm.words import Sequences, _BYTE_BASE, split_words, text_chunks
+from pitwall.llm.words import byte_sequences, split_words, text_chunks
 
 #: How byte-level BPE splits a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -112,7 +112,7 @@ class Encoder:
             cuts = np.sort(np.concatenate([w.ends, offsets]))
             cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
             starts, ends = cuts[:-1], cuts[1:]
-            hashes = Sequences(data.astype(np.uint64) + np.uint64(1), _BYTE_BASE).hash(starts, ends)
+            hashes = byte_sequences(data).hash(starts, ends)
             if len(self.ids) > REMEMBERED_IDS:
                 self._forget()
             at = self._entries(hashes, data, starts, ends)

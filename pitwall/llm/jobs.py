@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitwall.llm import packing, repeats
+from pitwall.llm import neighbours, packing, repeats, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,23 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in sequences of 1024."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def _remainder(parts: int):
+    """A fixed split of documents by their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").filter(_remainder(3) != 1)
+    scores = toxicity.score_toxicity(docs, toxicity.learn_lexicon(docs, labels))
+    return scores.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"))

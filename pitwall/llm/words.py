@@ -79,9 +79,24 @@ class Sequences:
                    + (ends - starts).astype(np.uint64))
 
 
-def split_words(data: np.ndarray, text_offsets: np.ndarray, lower: bool = False) -> Words:
-    """Words of the texts that lie in ``data`` between consecutive offsets."""
-    gap = _SEPARATOR[data]
+def byte_sequences(data: np.ndarray) -> Sequences:
+    """Hashes of any runs of bytes; equal bytes have equal hashes everywhere."""
+    return Sequences(data.astype(np.uint64) + np.uint64(1), _BYTE_BASE)
+
+
+def word_hash(word: bytes) -> int:
+    """The hash that ``split_words`` gives this word."""
+    data = np.frombuffer(word, np.uint8)
+    return int(byte_sequences(data).hash(np.array([0]), np.array([len(data)]))[0])
+
+
+def split_words(data: np.ndarray, text_offsets: np.ndarray, lower: bool = False,
+                separators: np.ndarray = _SEPARATOR) -> Words:
+    """Words of the texts that lie in ``data`` between consecutive offsets.
+
+    ``separators`` tells for each of the 256 byte values whether it parts words.
+    """
+    gap = separators[data]
     edge = np.ones(len(data) + 1, bool)
     np.not_equal(gap[1:], gap[:-1], out=edge[1:-1])
     edge[text_offsets] = True
@@ -90,7 +105,7 @@ def split_words(data: np.ndarray, text_offsets: np.ndarray, lower: bool = False)
     word = ~gap[starts] if len(data) else np.zeros(0, bool)
     starts, ends = starts[word], ends[word]
     letters = (_LOWER if lower else _KEEP)[data]
-    hashes = Sequences(letters.astype(np.uint64) + np.uint64(1), _BYTE_BASE).hash(starts, ends)
+    hashes = byte_sequences(letters).hash(starts, ends)
     return Words(letters, starts, ends, hashes, np.searchsorted(starts, text_offsets))
 
 
