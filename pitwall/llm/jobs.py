@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import neighbours, packing, repeats, toxicity
+from pitwall.llm import neighbours, packing, repeats, similar, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, searched among all."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by 90 % of their 3-word shingles, with the first of each component."""
+    return similar.similar_documents(_table(spark, data_dir, "documents"))
