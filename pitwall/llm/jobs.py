@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import neighbours, packing, repeats, similar, toxicity
+from pitwall.llm import neighbours, packing, repeats, similar, surrogates, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by 90 % of their 3-word shingles, with the first of each component."""
     return similar.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates depend on, from the setting ``spark.pitwall.surrogateKey``."""
+    return spark.conf.get("spark.pitwall.surrogateKey", "unset")
+
+
+def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data."""
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), surrogate_key(spark))

@@ -40,7 +40,9 @@ def made_up_rows():
 def test_equals_a_loop_over_all_windows(spark):
     rows = made_up_rows()
     for length in (20, 6):
-        got = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5), length=length)
+        # A row that comes twice is no earlier than itself.
+        got = remove_repeats(spark.createDataFrame(rows + rows[-1:], SCHEMA).repartition(5),
+                             length=length)
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got.collect()} \
             == expected(rows, length)
     digest = remove_repeats(spark.createDataFrame(rows, SCHEMA), digest=True).collect()
