@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import neighbours, packing, repeats, similar, surrogates, toxicity
+from pitwall.llm import (language_model, leaks, neighbours, packing, repeats, similar, surrogates,
+                         toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,16 @@ def surrogate_key(spark: SparkSession) -> str:
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for personal data."""
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), surrogate_key(spark))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, by a model that never saw the held-out tenth."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _remainder(10) == 0
+    model = language_model.fit(docs.filter(~held_out).select("text"))
+    return language_model.score(docs, model).withColumn("held_out", held_out)

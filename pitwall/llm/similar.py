@@ -253,3 +253,11 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_i
     return (sets.join(named, "set", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
+
+
+def drop_similar(docs: DataFrame, rule: Rule = Rule(5, 80), id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """One document of each component, the one with the smallest id, with all its columns."""
+    first = (similar_documents(docs.select(id_col, text_col), rule, id_col, text_col)
+             .filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_later")))
+    return docs.join(first, docs[id_col].cast("long") == first["_later"], "left_anti")

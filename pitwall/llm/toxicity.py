@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import Words, byte_sequences, mix, signed, split_words, text_chunks, word_hash
+from pitwall.llm.words import (PUNCTUATION, Words, byte_sequences, mix, signed, split_words,
+                               text_chunks, word_hash)
 
-#: Bytes that part words here: ASCII other than letters, digits and the apostrophe.
-PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() and b != 39 for b in range(256)])
+#: Bytes that end a clause.
 CLAUSE_END = np.isin(np.arange(256), list(b".!?;:\n"))
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, WEAK_INSULT, WEAK_THREAT = range(8)

@@ -22,6 +22,8 @@ _MASK = (1 << 64) - 1
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+#: Parts words at all ASCII characters but letters, digits and the apostrophe.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() and b != 39 for b in range(256)])
 _KEEP = np.arange(256, dtype=np.uint8)
 _LOWER = _KEEP.copy()
 _LOWER[65:91] += 32
