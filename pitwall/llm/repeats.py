@@ -21,13 +21,15 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import Sequences, Words, signed, split_words, text_chunks, within, word_chunks
+from pitwall.llm.tables import stored
+from pitwall.llm.words import (Sequences, Words, mix, signed, split_words, text_chunks, within,
+                               word_chunks)
 
 ANCHOR_WORDS = 4
-SPANS = "anchor long, span long, id long, start int, windows int"
+SPANS = "anchor long, span long, id long, start int, windows int, known boolean"
 
 
 def _windows(w: Words, length: int) -> tuple[np.ndarray, ...]:
@@ -43,6 +45,21 @@ def _windows(w: Words, length: int) -> tuple[np.ndarray, ...]:
     return starts, owner, place, grams[place], sequences
 
 
+def _repeats_here(sequence: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which sequences also start earlier within the same run of texts."""
+    order = np.lexsort((start, doc, sequence))
+    later, earlier = order[1:], order[:-1]
+    again = np.zeros(len(sequence), bool)
+    again[later] = (sequence[later] == sequence[earlier]) & (
+        (doc[later] != doc[earlier]) | (start[later] != start[earlier]))
+    return again
+
+
+def _apart(key: np.ndarray, known: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The keys to meet by; known repeats get one of their own, so that they meet nothing."""
+    return np.where(known, mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64)), key)
+
+
 def _span_rows(length: int):
     def rows(batches):
         for batch in batches:
@@ -58,15 +75,12 @@ def _span_rows(length: int):
                 span = sequences.hash(starts[at], starts[at] + windows + length - 1)
                 doc = ids[first + owner[at]]
                 start = starts[at] - w.offsets[owner[at]]
-                order = np.lexsort((start, doc, span))
-                again = np.zeros(len(at), bool)
-                again[order[1:]] = (span[order[1:]] == span[order[:-1]]) & (
-                    (doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]]))
+                again = _repeats_here(span, doc, start)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(anchor[at]), mask=again), pa.array(signed(span)),
+                    [pa.array(signed(_apart(anchor[at], again, doc, start))), pa.array(signed(span)),
                      pa.array(doc), pa.array(start.astype(np.int32)),
-                     pa.array(windows.astype(np.int32))],
-                    ["anchor", "span", "id", "start", "windows"])
+                     pa.array(windows.astype(np.int32)), pa.array(again)],
+                    ["anchor", "span", "id", "start", "windows", "known"])
     return rows
 
 
@@ -83,13 +97,22 @@ def _window_rows(length: int):
                 row = np.repeat(np.arange(len(start)), windows)
                 step = np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
                 begin = start[row] + step + w.offsets[owner[row]]
+                doc, start = ids[first + owner[row]], start[row] + step
+                window = Sequences(w.hashes).hash(begin, begin + length)
+                again = _repeats_here(window, doc, start)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(Sequences(w.hashes).hash(begin, begin + length))),
-                     pa.array(ids[first + owner[row]]),
-                     pa.array((start[row] + step).astype(np.int32))], ["span", "id", "start"])
+                    [pa.array(signed(_apart(window, again, doc, start))), pa.array(doc),
+                     pa.array(start.astype(np.int32)), pa.array(again)],
+                    ["window", "id", "start", "known"])
     return rows
 
 
+def _starts_earlier(*sequence: str) -> Column:
+    """Whether the same sequence also starts in an earlier document, or earlier in this one."""
+    place = F.struct("id", "start")
+    return place != F.first(place).over(Window.partitionBy(*sequence).orderBy("id", "start"))
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    length: int = 20) -> DataFrame:
     """Words that lie in a window whose words also start earlier, as (id, start, windows).
@@ -101,26 +124,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError(f"a repeat has at least {ANCHOR_WORDS} words")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     spans = texts.mapInArrow(_span_rows(length), SPANS)
-    local = F.col("anchor").isNull()
     by_anchor = Window.partitionBy("anchor")
-    in_order = by_anchor.orderBy("span", "id", "start")
-    # Rows settled in their own task skip the comparison: their anchor is null and they are
-    # spread by id instead of meeting in one group.
-    judged = (spans.filter(~local)
-              .withColumn("same", F.lag("span").over(in_order) == F.col("span"))
-              .withColumn("variants", F.min("span").over(by_anchor) != F.max("span").over(by_anchor)))
-    marks = judged.filter(F.coalesce("same", F.lit(False)) | F.col("variants")).select(
-        "id", "start", "windows", F.coalesce("same", F.lit(False)).alias("repeat"))
+    marks = stored(
+        spans.withColumn("variants", F.min("span").over(by_anchor) != F.max("span").over(by_anchor))
+        .withColumn("repeat", F.col("known") | _starts_earlier("anchor", "span"))
+        .filter(F.col("repeat") | F.col("variants")).select("id", "start", "windows", "repeat"),
+        "repeats")
     unsure = (marks.filter(~F.col("repeat")).groupBy("id")
               .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
     single = (texts.join(unsure, "id").select("id", "text", "spans")
-              .mapInArrow(_window_rows(length), "span long, id long, start int"))
-    first = single.groupBy("span").agg(F.min(F.struct("id", "start")).alias("first"),
-                                       F.count("*").alias("n")).filter("n > 1")
-    later = (single.join(first, "span").filter(F.struct("id", "start") != F.col("first"))
-             .select("id", "start", F.lit(1).alias("windows")))
-    return (marks.filter("repeat").select("id", "start", "windows")
-            .unionAll(spans.filter(local).select("id", "start", "windows")).unionAll(later))
+              .mapInArrow(_window_rows(length), "window long, id long, start int, known boolean"))
+    later = (single.withColumn("repeat", F.col("known") | _starts_earlier("window"))
+             .filter("repeat").select("id", "start", F.lit(1).alias("windows")))
+    return marks.filter("repeat").select("id", "start", "windows").unionAll(later)
 
 
 def _keep(length: int, with_text: bool):
