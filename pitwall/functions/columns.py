@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A time of day as HH:mm:ss, hours 00-23, minutes and seconds 00-59.
-TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # A lap or session time as minutes, colon, two-digit seconds, dot, three-digit
 # milliseconds, for example 1:26.572.
-LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 # The text that raw files use for an unknown value.
 UNKNOWN = "\\N"

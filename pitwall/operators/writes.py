@@ -148,13 +148,6 @@ def replace_table(df: DataFrame, spec: TableSpec, repartition: bool = True) -> N
     save_schema(df.sparkSession, spec, laid_out.schema)
 
 
-def replace_table_partitioned(df: DataFrame, spec: TableSpec) -> None:
-    """Replaces all rows and partitions; the same as :func:`replace_table` with a partition."""
-    if not spec.partition:
-        raise ValueError("replace_table_partitioned needs a partitioned table")
-    replace_table(df, spec)
-
-
 def overwrite_partitions(df: DataFrame, spec: TableSpec) -> None:
     """Replaces only the partitions present in ``df``; creates the table if missing.
 
@@ -179,21 +172,6 @@ def append_partitioned(df: DataFrame, spec: TableSpec) -> None:
     writer.parquet(spec.path)
 
 
-def drop_batch_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec) -> None:
-    """Empties every partition that ``df`` is about to reload.
-
-    Written as a dynamic overwrite of each touched partition with the
-    partition's rows minus all of them, so it works on path tables and
-    touches no other partition.
-    """
-    if not table_exists(spark, spec):
-        return
-    touched = with_partition_column(df, spec).select(spec.partition).distinct()
-    stored = read_table(spark, spec, with_partition=True)
-    keep_none = stored.join(touched, spec.partition, "left_semi").where(F.lit(False))
-    overwrite_partitions(keep_none, spec)
-
-
 def fail_on_conflicting_keys(df: DataFrame, keys, compare_cols, message: str,
                              cluster=()) -> DataFrame:
     """Collapses verbatim repeats and fails the job on two different rows for one key.

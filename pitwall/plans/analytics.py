@@ -166,10 +166,9 @@ def standings_progression(results: DataFrame, races: DataFrame,
     blocks, not drivers times rounds, and no group holds more than one
     block's results and one standing per driver.
     """
-    # A race without a round number cannot be placed in the season's order.
-    r = (results.join(races.select("race_id", "race_year", "round"), "race_id")
-         .where(F.col("round").isNotNull()))
-    per_round = r.groupBy("race_year", "driver_id", "round").agg(
+    r = results.join(races.select("race_id", "race_year", "round"), "race_id")
+    # A race without a round number has no place in the season's order: its rows get no figures.
+    per_round = r.where(F.col("round").isNotNull()).groupBy("race_year", "driver_id", "round").agg(
         F.sum("points").alias("pts"), F.count_if(F.col("position") == 1).alias("w"))
     wd = (Window.partitionBy("race_year", "driver_id").orderBy("round")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -201,7 +200,7 @@ def standings_progression(results: DataFrame, races: DataFrame,
     ranked = carried.unionByName(updates).groupBy("race_year", "block").applyInPandas(
         rank_rounds, SWEEP_SCHEMA)
     return r.select("race_id", "driver_id", "race_year", "round").join(
-        ranked, ["race_year", "driver_id", "round"]).select(
+        ranked, ["race_year", "driver_id", "round"], "left").select(
         "race_id", "driver_id", "race_year", "round", "cum_points", "cum_wins", "rank_after")
 
 
@@ -213,7 +212,8 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     are the cars one team entered in one race.
     """
     best = (results.groupBy("race_id", "constructor_id", "driver_id")
-            .agg(F.min_by(F.struct("position_order", "position"), "position_order").alias("b"))
+            .agg(F.min(F.struct(F.col("position_order").isNull(), "position_order",
+                                F.col("position").isNull(), "position")).alias("b"))
             .select("race_id", "constructor_id", "driver_id",
                     F.col("b.position_order").alias("po"), F.col("b.position").alias("pos")))
     a = best.alias("a")
@@ -247,7 +247,7 @@ def circuit_lap_records(lap_times: DataFrame, races: DataFrame, circuits: DataFr
     laps = (lap_times.where(F.col("milliseconds").isNotNull())
             .join(races.select("race_id", "race_year", "circuit_id"), "race_id"))
     records = laps.groupBy("circuit_id").agg(F.min("milliseconds").alias("record_ms"))
-    hits = laps.join(records, (laps["circuit_id"] == records["circuit_id"])
+    hits = laps.join(records, laps["circuit_id"].eqNullSafe(records["circuit_id"])
                      & (laps["milliseconds"] == records["record_ms"])).drop(records["circuit_id"])
     names = circuits.select("circuit_id", F.col("name").alias("circuit_name"))
     return hits.join(names, "circuit_id", "left").select(
@@ -294,7 +294,7 @@ def approx_lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> Da
 
 
 def approx_season_participation(results: DataFrame, races: DataFrame,
-                                rsd: float = 0.01) -> DataFrame:
+                                rsd: float = 0.005) -> DataFrame:
     """Approximate distinct drivers and teams per season (HyperLogLog++), exact entries."""
     r = results.join(races.select("race_id", "race_year"), "race_id")
     return r.groupBy("race_year").agg(

@@ -25,7 +25,7 @@ def _rules(named: dict) -> F.Column:
                     lambda x: x.isNotNull())
 
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def result_rules() -> dict:

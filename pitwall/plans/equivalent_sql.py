@@ -217,12 +217,12 @@ STANDINGS_PROGRESSION = _with(RESULTS_STATE, RACES_LATEST, """r AS (
                          ORDER BY cum_points DESC, cum_wins DESC) AS rank_after FROM st)""") + """
 SELECT r.race_id, r.driver_id, r.race_year, r.round, CAST(rk.cum_points AS DOUBLE) AS cum_points,
        CAST(rk.cum_wins AS BIGINT) AS cum_wins, CAST(rk.rank_after AS INTEGER) AS rank_after
-FROM r JOIN rk ON rk.race_year = r.race_year AND rk.round = r.round
+FROM r LEFT JOIN rk ON rk.race_year = r.race_year AND rk.round = r.round
   AND rk.driver_id = r.driver_id"""
 
 TEAMMATE_HEAD_TO_HEAD = _with(RESULTS_STATE, RACES_LATEST, """best AS (
   SELECT race_id, constructor_id, driver_id, min(position_order) AS po,
-         arg_min_null(position, position_order) AS pos
+         first(position ORDER BY position_order NULLS LAST, position NULLS LAST) AS pos
   FROM results_p GROUP BY race_id, constructor_id, driver_id)""") + """
 SELECT a.constructor_id, y.race_year, a.driver_id AS driver_a, b.driver_id AS driver_b,
        count(*) AS races, count(*) FILTER (WHERE a.po < b.po) AS a_ahead,
@@ -239,7 +239,7 @@ CIRCUIT_LAP_RECORDS = _with(LAPS_STATE, RACES_LATEST, CIRCUITS_LATEST, """l AS (
 SELECT l.circuit_id, c.name AS circuit_name, l.milliseconds AS record_ms, l.race_id,
        l.race_year, l.driver_id, l.lap
 FROM l JOIN (SELECT circuit_id, min(milliseconds) AS m FROM l GROUP BY circuit_id) b
-  ON b.circuit_id = l.circuit_id AND l.milliseconds = b.m
+  ON b.circuit_id IS NOT DISTINCT FROM l.circuit_id AND l.milliseconds = b.m
 LEFT JOIN circuits_l c ON c.circuit_id = l.circuit_id"""
 
 GAP_TO_LEADER = _with(LAPS_STATE, """e AS (

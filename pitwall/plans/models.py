@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 LAST_SEASON_TRAINED = 2020
 SCORED_SEASON = 2021
-# Stand-in slot for a pit-lane start or a missing qualifying position: behind any real slot.
-UNPLACED = 99
 
 
 def _prior_form(rows: DataFrame, entity: str, prefix: str) -> DataFrame:
@@ -50,11 +48,12 @@ def pre_race_features(results: DataFrame, races: DataFrame, qualifying: DataFram
                 "label_podium": F.when(F.coalesce(F.col("position") <= 3, F.lit(False)), 1.0)
                 .otherwise(0.0),
                 "rel_finish": F.col("position_order") / F.col("field"),
+                # A pit-lane start or a missing qualifying position counts as behind the field.
                 "grid_or_last": F.when(F.col("grid") >= 1, F.col("grid"))
                 .otherwise(F.col("field")).cast("double"),
                 "grid_slot": F.when(F.col("grid") >= 1, F.col("grid"))
-                .otherwise(F.lit(UNPLACED)).cast("double"),
-                "quali_slot": F.coalesce(F.col("quali_pos"), F.lit(UNPLACED)).cast("double"),
+                .otherwise(F.col("field") + 1).cast("double"),
+                "quali_slot": F.coalesce(F.col("quali_pos"), F.col("field") + 1).cast("double"),
                 "has_quali": F.col("quali_pos").isNotNull().cast("double")}))
     driver = _prior_form(rows, "driver_id", "driver")
     team = _prior_form(rows, "constructor_id", "team")
