@@ -57,6 +57,22 @@ def test_same_components_as_all_pairs(spark, rule, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
+def test_long_texts_are_found_by_some_of_their_groups(spark):
+    # Invented texts: pairs just within and just beyond a similarity of 0.8.
+    rng, rows = random.Random(5), []
+    for i, length in enumerate(range(400, 1900, 25)):
+        base = [f"{i}w{rng.randrange(10 ** 6)}" for _ in range(length)]
+        copy = list(base)
+        for at in range(0, length, 45 if i % 3 else 42):
+            copy[at] = "changed"
+        rows += [(2 * i, " ".join(base), ""), (2 * i + 1, " ".join(copy), "")]
+    want = all_pairs(rows, Rule(5, 80))
+    assert 30 < sum(c != i for i, (_, c) in want.items()) < 60
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = similar_documents(docs, Rule(5, 80), all_groups=False)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
+
+
 def test_chains_and_empty_tables(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (99, 98)], "a long, b long")
     assert {(r.a, r.b) for r in components(chain).collect()} \
