@@ -7,17 +7,18 @@ dynamic partition overwrite.  Untouched partitions are neither read nor
 rewritten, so a weekly delivery costs the size of its own partitions rather
 than the size of the table.
 
-These writes are not atomic across partitions and assume one writer per
-table: a job that dies half-way through its commit can leave some touched
-partitions replaced and others not.  Rerunning the same upsert repairs that,
-because an upsert of the same change set is idempotent.
+Writes assume one writer per table and are not atomic across partitions.  A
+merge is first written whole to a folder beside the table and put in place
+from there, because replacing a partition deletes its old files first: if the
+job dies in between, the next write to the table puts the merge in place
+again, and no stored row is lost.  Until then readers can miss partitions.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+APPLIED_MARKER = "_APPLIED"
 
 
 @dataclass(frozen=True)
@@ -156,16 +158,59 @@ def overwrite_partitions(df: DataFrame, spec: TableSpec) -> None:
     """
     if not spec.partition:
         raise ValueError("overwrite_partitions needs a partitioned table")
+    finish_interrupted_merge(df.sparkSession, spec)
     if not table_exists(df.sparkSession, spec):
         replace_table(df, spec)
         return
-    (_layout(with_partition_column(df, spec), spec).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    _replace_partitions(_layout(with_partition_column(df, spec), spec), spec)
+
+
+def _replace_partitions(laid_out: DataFrame, spec: TableSpec) -> None:
+    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(spec.partition).parquet(spec.path))
 
 
+def _put_in_place(spark: SparkSession, merge: TableSpec, spec: TableSpec) -> None:
+    """Replaces the table's partitions (all rows, if it has none) by those of a written merge."""
+    rows = read_table(spark, merge, with_partition=True)
+    if spec.partition:
+        _replace_partitions(rows, spec)
+    else:
+        replace_table(rows, spec)
+
+
+def _write_merge(merged: DataFrame, spec: TableSpec) -> None:
+    """Stores rows that were computed from the table itself, by way of a folder beside it."""
+    spark = merged.sparkSession
+    merge = replace(spec, path=f"{spec.path.rstrip('/')}__merge-{uuid.uuid4().hex}")
+    replace_table(merged, merge)
+    _put_in_place(spark, merge, spec)
+    fs, folder = _fs(spark, merge.path)
+    fs.delete(folder, True)
+
+
+def finish_interrupted_merge(spark: SparkSession, spec: TableSpec) -> None:
+    """Puts a merge in place that an earlier job wrote whole but did not finish.
+
+    A merge counts as whole once its schema file, the last to be written,
+    exists.  The earlier job's folder is marked as applied and left there.
+    """
+    fs, table = _fs(spark, spec.path.rstrip("/"))
+    if not fs.exists(table.getParent()):
+        return
+    for entry in fs.listStatus(table.getParent()):
+        if not entry.getPath().getName().startswith(f"{table.getName()}__merge-"):
+            continue
+        merge = replace(spec, path=entry.getPath().toString())
+        if (path_exists(spark, f"{merge.path}/{SCHEMA_FILE}")
+                and not path_exists(spark, f"{merge.path}/{APPLIED_MARKER}")):
+            _put_in_place(spark, merge, spec)
+            fs.create(_fs(spark, f"{merge.path}/{APPLIED_MARKER}")[1], True).close()
+
+
 def append_partitioned(df: DataFrame, spec: TableSpec) -> None:
     """Appends rows to the table."""
+    finish_interrupted_merge(df.sparkSession, spec)
     writer = _layout(with_partition_column(df, spec), spec).write.mode("append")
     if spec.partition:
         writer = writer.partitionBy(spec.partition)
@@ -241,18 +286,11 @@ def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
     that can be unknown.  The first write creates the table.  Only the
     partitions present in the change set are read and rewritten.
     """
+    finish_interrupted_merge(spark, spec)
     if not table_exists(spark, spec):
         replace_table(with_partition_column(df, spec), spec)
         return
-    merged = upsert_plan(spark, df, spec, keys, null_safe)
-    if spec.partition:
-        overwrite_partitions(merged, spec)
-    else:
-        # An unpartitioned table cannot be overwritten by a plan that reads it:
-        # stage the merged rows in a new folder next to it, then replace it from there.
-        stage = TableSpec(f"{spec.path.rstrip('/')}__stage-{uuid.uuid4().hex}", spec.columns)
-        replace_table(merged, stage)
-        replace_table(spark.read.parquet(stage.path), spec)
+    _write_merge(upsert_plan(spark, df, spec, keys, null_safe), spec)
 
 
 def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, update_cols,
@@ -273,6 +311,7 @@ def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, up
     first_updated = (F.when(F.col(again), now).otherwise(F.lit(None).cast("timestamp"))
                      if again else F.lit(None).cast("timestamp"))
     src = src.withColumns({created: now, updated: first_updated})
+    finish_interrupted_merge(spark, spec)
     if not table_exists(spark, spec):
         replace_table(src, spec)
         return
@@ -297,10 +336,4 @@ def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, up
             expr = F.when(F.col(f"t.{keys[0]}").isNotNull(), F.col(f"t.{c}")) \
                 .otherwise(F.col(f"s.{c}"))
         out_cols.append(expr.alias(c))
-    merged = joined.select(*out_cols)
-    if spec.partition:
-        overwrite_partitions(merged, spec)
-    else:
-        stage = TableSpec(f"{spec.path.rstrip('/')}__stage-{uuid.uuid4().hex}", spec.columns)
-        replace_table(merged, stage)
-        replace_table(spark.read.parquet(stage.path), spec)
+    _write_merge(joined.select(*out_cols), spec)

@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import writes
 from pitwall.operators.writes import (TableSpec, fail_on_conflicting_keys, overwrite_partitions,
                                       read_table, upsert_all, upsert_columns)
 
@@ -138,3 +139,28 @@ def test_upsert_into_an_unpartitioned_table(spark):
     upsert_all(spark, spark.createDataFrame([(1, 0, "a"), (2, 1, "b")], SCHEMA), spec, ["k"])
     upsert_all(spark, spark.createDataFrame([(2, 1, "B"), (3, 1, "c")], SCHEMA), spec, ["k"])
     assert _rows(spark, spec) == [(1, 0, "a"), (2, 1, "B"), (3, 1, "c")]
+
+
+@pytest.mark.parametrize("partition", ["p", None])
+def test_a_merge_cut_off_while_files_are_replaced_loses_no_row(spark, monkeypatch, partition):
+    spec = _spec(spark, partition)
+    upsert_all(spark, spark.createDataFrame([(1, 0, "a"), (2, 1, "b"), (3, 1, "c")], SCHEMA), spec,
+               ["k"])
+
+    def die(*_):
+        # What a job leaves that ends after the old files are deleted.
+        for path in _files(f"{spec.path}/p=1" if partition else spec.path):
+            os.remove(path)
+        raise RuntimeError("lost")
+
+    change = spark.createDataFrame([(2, 1, "B")], SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(writes, "_put_in_place", die)
+        with pytest.raises(RuntimeError, match="lost"):
+            upsert_all(spark, change, spec, ["k"])
+    spark.catalog.clearCache()
+    assert (3, 1, "c") not in _rows(spark, spec)
+    upsert_all(spark, change, spec, ["k"])
+    assert _rows(spark, spec) == [(1, 0, "a"), (2, 1, "B"), (3, 1, "c")]
+    upsert_all(spark, spark.createDataFrame([(3, 1, "C")], SCHEMA), spec, ["k"])
+    assert _rows(spark, spec) == [(1, 0, "a"), (2, 1, "B"), (3, 1, "C")]
