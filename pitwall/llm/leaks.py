@@ -25,6 +25,8 @@ DIMENSIONS = 64
 BLOCK = 24
 #: Items compared with the corpus at once; more are taken in turns.
 ITEMS_AT_ONCE = 4_000
+#: Text whose term counts are held at once; a longer document is still handled whole.
+PIECE_BYTES = 250_000
 NEAR = 0.28
 SHORTEST_ITEM = 8
 
@@ -46,7 +48,7 @@ def _test_matrix() -> np.ndarray:
 
 
 def _pieces(texts: pa.Array):
-    for first, last, data, offsets in text_chunks(texts, 1_000_000):
+    for first, last, data, offsets in text_chunks(texts, PIECE_BYTES):
         yield first, last, split_words(data, offsets, lower=True, separators=PUNCTUATION)
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at once; a longer document is still handled whole.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
