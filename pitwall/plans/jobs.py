@@ -35,14 +35,19 @@ def _fresh(spark: SparkSession, label: str) -> Warehouse:
 
 
 def replayed_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """A warehouse with every delivery processed in date order, built once per session."""
+    """A warehouse with every delivery processed in date order.
+
+    It is kept for the session; later calls process only deliveries that arrived since.
+    """
     key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
     with _replay_lock:
-        wh = _replayed.get(key)
-        if wh is None:
-            wh = _fresh(spark, "replay")
-            pipeline.replay(spark, wh, raw_dir, SOURCE)
-            _replayed[key] = wh
+        if key not in _replayed:
+            _replayed[key] = _fresh(spark, "replay"), set()
+        wh, done = _replayed[key]
+        for date in delivery_dates(spark, raw_dir):
+            if date not in done:
+                pipeline.process_delivery(spark, wh, raw_dir, date, SOURCE)
+                done.add(date)
     return wh
 
 

@@ -185,3 +185,21 @@ def test_partition_reload_leaves_other_races_files_alone(spark, data_root):
             .write.parquet(f"{empty}/{name}.parquet")
     ingest.reload_result_partitions(spark, wh, empty, dates[1], "test")
     assert files() == after
+
+
+def test_standings_follow_a_delivery_that_lands_later(spark, data_root):
+    tables = raw_tables(spark, raw_dir(data_root, "sf0.001"))
+    first, second = delivery_dates(spark, raw_dir(data_root, "sf0.001"))[:2]
+    raw = new_run_folder(spark, "landing")
+
+    def land(date):
+        for name, table in tables.items():
+            (table.where(F.col("file_date") == date).coalesce(1)
+             .write.mode("append").parquet(f"{raw}/{name}.parquet"))
+
+    land(first)
+    before = rows_of(jobs.driver_standings(spark, raw).collect())
+    land(second)
+    after = jobs.driver_standings(spark, raw)
+    assert rows_of(after.collect()) != before
+    _assert_same(after, jobs.standings_snapshot(spark, raw))
