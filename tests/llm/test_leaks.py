@@ -56,3 +56,30 @@ def test_paraphrases_and_odd_rows(spark):
     kept = drop_leaks(docs, tests)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 3
     assert find_leaks(docs.limit(0), tests).collect() == [] == find_leaks(docs, tests.limit(0)).collect()
+
+
+def test_short_items_inside_prose(spark, data_root):
+    """Copies are found whatever the item's length, verbatim and with two words in five replaced."""
+    path, rng = os.path.join(data_root, "sf0.1"), random.Random(5)
+    docs = spark.read.parquet(f"{path}/documents.parquet").filter("length(text) > 1500").limit(1600)
+    texts = [r.text.split() for r in docs.select("text").collect()]
+    items = [r.text.split() for r in spark.read.parquet(f"{path}/benchmark.parquet").collect()]
+    cut, rows, want = [], [], {}
+    for n, text in enumerate(texts):
+        length = (8, 10, 15, 20)[n % 4]
+        item = n // 8 % len(items) * 4 + n % 4
+        words = items[item // 4][:length]
+        changed = n // 4 % 2 == 1
+        if changed:
+            # Made-up paraphrase: the last five words stay, and three in five of all.
+            free = rng.sample(range(len(words) - 5), min(len(words) - 5, int(0.4 * len(words))))
+            words = [f"other{i}" if i in free else w for i, w in enumerate(words)]
+        at = rng.randrange(60, 150)
+        rows.append((n, " ".join(text[:at] + words + text[at:])))
+        want.setdefault((length, changed), set()).add((n, item))
+    for i, words in enumerate(items):
+        cut += [(i * 4 + k, " ".join(words[:length])) for k, length in enumerate((8, 10, 15, 20))]
+    got = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+           spark.createDataFrame(cut, "item_id long, text string")).collect()}
+    missed = {kind: len(pairs - got) for kind, pairs in want.items()}
+    assert len(want) == 8 and not any(missed.values()), missed
