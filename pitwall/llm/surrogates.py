@@ -30,7 +30,7 @@ LABEL = r"(?:password|passwd|pwd|token|api[_-]?key|secret)\s{0,3}[=:]\s{0,3}[\"'
 ADDRESS = (r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?|Κύριος|Κυρία|"
            r"Господин|Госпожа)\.? ")
 PATTERNS = {
-    "secret": rf"\b{LABEL}[^\s\"',;]{{4,200}}",
+    "secret": rf"\b{LABEL}[^\s\"',;]{{4,}}+",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<!\d)\d{13,19}(?!\d)",

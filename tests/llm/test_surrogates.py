@@ -60,3 +60,13 @@ def test_no_given_address_survives(spark, data_root):
 
     before, after = entities(docs), entities(replace_personal_data(docs, "k"))
     assert len(before) > 20 and len(after) == len(before) and not before & after
+
+
+def test_long_secrets_are_replaced_whole(spark):
+    # A made-up token of 6,000 characters.
+    secret = "eyJhbGciOi.Zm9vYmFy-c3Vy" * 250
+    docs = spark.createDataFrame([(f"token={secret} end",)], "text string")
+    got = replace_personal_data(docs, "k").first().text
+    assert re.fullmatch(r"token=\S{6000} end", got)
+    pieces = {secret[i:i + 12] for i in range(24)}
+    assert not any(got[i:i + 12] in pieces for i in range(len(got)))
