@@ -26,15 +26,24 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMN
 HEX = "0123456789abcdef"
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-LABEL = r"(?:password|passwd|pwd|token|api[_-]?key|secret)\s{0,3}[=:]\s{0,3}[\"']?"
+#: In any case, also at the end of a longer name such as DB_PASSWORD, and quoted as in JSON.
+LABEL = (r"(?iu:password|passwd|pwd|token|api[_-]?key|secret|passwort|kennwort|mot de passe|contraseña|"
+         r"пароль)[\"']?\s{0,3}[=:]\s{0,3}[\"']?")
+#: Country codes; without a separator behind it, how long one is follows from its first digit.
+COUNTRY = r"\+(?:\d{1,3}[ .-]|[17]|\d{2})"
 ADDRESS = (r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?|Κύριος|Κυρία|"
            r"Господин|Госпожа)\.? ")
 PATTERNS = {
-    "secret": rf"\b{LABEL}[^\s\"',;]{{4,}}+",
+    "secret": rf"(?<![^\W_]){LABEL}[^\s\"',;]{{4,}}+",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "card": r"(?<!\d)\d{13,19}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    # In one piece, or in groups as printed on the card.
+    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    # Groups of three or four digits, groups of two, an area code before one group, and any
+    # grouping or none after a country code.
+    "phone": (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}|"
+              r"(?:\+\d{1,3}[ .-]?|0)\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /]\d{6,8}|"
+              r"\+\d(?:[ ()./-]{0,3}\d){7,14})(?![\w-])"),
     "name": rf"(?<!\p{{L}}){ADDRESS}\p{{Lu}}[\p{{L}}'-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'-]{{1,40}})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -79,11 +88,12 @@ def surrogate(entity: Column, key: Column) -> Column:
         return entity.rlike(f"^(?:{PATTERNS[kind]})$")
 
     length = F.length(entity)
+    digits = lambda number: F.regexp_replace(number, "[ -]", "")
     # What stays at the front and at the end; the rest moves.  A card's last digit follows later.
     head = (F.when(is_a("secret"), F.regexp_extract(entity, f"^{LABEL}", 0))
             .when(is_a("email") | is_a("ip"), "")
             .when(is_a("card"), F.substr(entity, F.lit(1), F.lit(1)))
-            .when(is_a("phone"), F.regexp_extract(entity, r"^(?:\+\d{1,3}[ .-]?)?\(?\d", 0))
+            .when(is_a("phone"), F.regexp_extract(entity, rf"^(?:{COUNTRY})?\(?\d", 0))
             .otherwise(F.regexp_extract(entity, f"^{ADDRESS}", 0)))
     tail = F.when(is_a("email") & ~is_a("secret"), F.regexp_extract(entity, r"\.[^.]*$", 0)).otherwise("")
     octets = F.transform(F.split(entity, r"\."), lambda o: F.lower(F.lpad(F.hex(o.cast("int")), 2, "0")))
@@ -100,8 +110,11 @@ def surrogate(entity: Column, key: Column) -> Column:
         F.when(named, F.right(w, F.lit(1))).otherwise(""))), " ")
     return F.get(F.transform(F.array(moved), lambda m: F.when(is_a("ip"), F.array_join(F.transform(
         F.array(*map(F.lit, (1, 3, 5, 7))), lambda i: F.conv(F.substr(m, i, F.lit(2)), 16, 10)), "."))
-        .when(is_a("card"), F.when(_check_sum(entity, 1) % 10 != 0, entity).otherwise(F.concat(
-            head, m, ((10 - _check_sum(F.concat(head, m), 0) % 10) % 10).cast("string"))))
+        .when(is_a("card"), F.when(~entity.rlike("[ -]") & (_check_sum(digits(entity), 1) % 10 != 0), entity)
+              # The sum's last digit stays, so a valid number stays valid and a mistyped one is not.
+              .otherwise(F.concat(head, m, F.pmod(
+                  _check_sum(digits(entity), 1) - _check_sum(digits(F.concat(head, m)), 0),
+                  F.lit(10)).cast("string"))))
         .otherwise(F.concat(head, m, tail))), F.lit(0))
 
 

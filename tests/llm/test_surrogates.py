@@ -70,3 +70,25 @@ def test_long_secrets_are_replaced_whole(spark):
     assert re.fullmatch(r"token=\S{6000} end", got)
     pieces = {secret[i:i + 12] for i in range(24)}
     assert not any(got[i:i + 12] in pieces for i in range(len(got)))
+
+
+def test_formats_of_several_countries(spark):
+    # All numbers and secrets here are made up for the test.
+    shapes = {"+33 1 23 45 67 89": r"\+33 1( \d\d){4}", "06 12 34 56 78": r"0\d( \d\d){4}",
+              "+49 30 12345678": r"\+49 3\d \d{8}", "+15555550123": r"\+15\d{9}",
+              "+7 495 123-45-67": r"\+7 4\d\d \d{3}-\d\d-\d\d", "0171 2345678": r"0\d{3} \d{7}",
+              "4111 1111 1111 1111": r"4\d{3}( \d{4}){3}", "3782-822463-10005": r"3\d{3}-\d{6}-\d{5}",
+              "4111 1111 1111 1112": r"4\d{3}( \d{4}){3}",
+              "Password: Hunter22": r"Password: [A-Z][a-z]{5}\d\d", "API_KEY=Abcd1234": r"API_KEY=\w{8}",
+              "TOKEN=Abcd1234": r"TOKEN=\w{8}", "DB_PASSWORD=Abcd1234": r"DB_PASSWORD=\w{8}",
+              '"password": "Abcd1234"': r'"password": "\w{8}"', "Mot de passe : Abcd1234": r"Mot de passe : \w{8}"}
+    docs = spark.createDataFrame([(e, f"see {e}, then go") for e in shapes], "entity string, text string")
+    for r in replace_personal_data(docs, "k").collect():
+        assert re.fullmatch(f"see {shapes[r.entity]}, then go", r.text), r
+        assert r.entity not in r.text
+        if r.entity[0] in "34":
+            assert valid_card(re.sub(r"\D", "", r.text)) == valid_card(re.sub(r"\D", "", r.entity))
+    many = spark.range(2000).select(F.explode(F.array(
+        F.format_string("06 12 34 %02d %02d", F.expr("id div 100"), F.expr("id % 100")),
+        F.format_string("+4930%08d", "id"), F.format_string("4111 1111 1111 %04d", "id"))).alias("text"))
+    assert shared_surrogates(many, "k").count() == 0
