@@ -32,17 +32,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.encode import OTHER_SPACE, encoder
+from pitwall.llm.encode import OTHER_SPACE, REMEMBERED_IDS, Encoder, encoder
 from pitwall.llm.tables import stored
 from pitwall.llm.words import byte_sequences, split_words, text_chunks
 
 #: Distinct pairs of all runs that one task merges, about.
 PAIRS_PER_PART = 2_000_000
 
-#: Words with the blanks before them that a worker remembers, until it starts anew.
-REMEMBERED_UNITS = 200_000
-
-DOC = "id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
+COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+DOC = f"id long, {', '.join(f'{n} long' for n in COUNTS)}, groups_sha256 string"
 RUN = f"run long, n_pairs long, docs array<struct<{DOC.replace(' ', ':').replace(',:', ',')}>>, " \
       "pairs binary, held binary, docs_of_pairs binary, links binary"
 CARRIAGE_RETURN = 13
@@ -56,70 +54,79 @@ def _unpacked(blob: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(blob), dtype)
 
 
-def link_tokens(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[int]) \
-        -> tuple[list[tuple[int, int]], list[tuple[list[int], list[int]]]]:
-    """Linked pairs and groups of two token lists over the same bytes, in order."""
-    links, groups, i, j = [], [], 0, 0
-    group: tuple[list[int], list[int]] = ([], [])
-    a_end = b_end = 0
-    while i < len(a_ids) or j < len(b_ids):
-        if a_end == b_end:
-            group = ([a_ids[i]], [b_ids[j]])
-            groups.append(group)
-            a_end, b_end = a_end + a_sizes[i], b_end + b_sizes[j]
-            i, j = i + 1, j + 1
-        elif a_end < b_end:
-            group[0].append(a_ids[i])
-            a_end, i = a_end + a_sizes[i], i + 1
-        else:
-            group[1].append(b_ids[j])
-            b_end, j = b_end + b_sizes[j], j + 1
-        links.append((group[0][-1], group[1][-1]))
-    return links, groups
+class Side(Encoder):
+    """One tokenizer's ids, with the bytes of each; a worker keeps the ids of the words it met.
+
+    The id after the last one stands for a word that the tokenizer does not give back; one that is
+    ``exact`` gives back every word.
+    """
+
+    def __init__(self, encode, id_bytes: list[bytes], exact: bool):
+        self.encode, self.id_bytes, self.exact = encode, id_bytes, exact
+        self.sizes_of_ids = np.array([*map(len, id_bytes), 0])
+        names = [str(i).encode() for i in range(len(id_bytes))]
+        #: How an id is written where it opens a group's side, and behind another id.
+        self.shown = [np.array([mark + n for n in names], object) for mark in (b";", b"|", b",")]
+        self._forget()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        if self.exact:
+            return self.encode(texts)
+        at = self.id_bytes.__getitem__
+        return [ids if b"".join(map(at, ids)) == text.encode() else [len(self.id_bytes)]
+                for text, ids in zip(texts, self.encode(texts))]
+
+    def ids_of(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) \
+            -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in a row, and how many lie before each word."""
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        at = self._entries(hashes, data, starts, ends)
+        before = np.append(0, np.cumsum(self.sizes[at]))
+        source = np.arange(before[-1]) + np.repeat(self.where[at] - before[:-1], self.sizes[at])
+        return self.ids[source].astype(np.int64), before
+
+
+def _bytes_side(path: str) -> Side:
+    tokenizer = encoder(path).tokenizer
+    id_bytes = [b""] * tokenizer.n_vocab
+    for token in tokenizer.token_byte_values():
+        id_bytes[tokenizer.encode_single_token(token)] = token
+    return Side(lambda texts: [tokenizer.encode_ordinary(t) for t in texts], id_bytes, exact=True)
+
+
+def _pieces_side(path: str) -> Side:
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
+    id_bytes = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace("\u2581", " ").encode()
+                for i, p in enumerate(pieces)]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        # The model puts a blank before what it is given, unless that is empty.
+        coded = model.encode([t.removeprefix(" ") for t in texts], num_threads=1)
+        return [[model.piece_to_id("\u2581")] if t == " " else ids if t.startswith(" ") else ids[1:]
+                for t, ids in zip(texts, coded)]
+    return Side(encode, id_bytes, exact=False)
+
+
+def _in_groups(closed: np.ndarray) -> np.ndarray:
+    """Each token's group, given which tokens close one."""
+    return np.cumsum(closed) - closed
 
 
 class Aligner:
-    """Aligns texts that begin with a blank, a word with the white space before it at a time.
+    """Aligns texts that begin with a blank, encoding each distinct word once.
 
     Neither tokenizer merges across the end of a word, unless a carriage return follows or the
     text holds white space beyond ASCII; such places are not cut.
     """
 
     def __init__(self, a_path: str, b_path: str):
-        import sentencepiece
-        self.a = encoder(a_path).tokenizer
-        self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        self.a_bytes = dict(zip(map(self.a.encode_single_token, self.a.token_byte_values()),
-                                self.a.token_byte_values()))
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else
-                        p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.blank = self.b.piece_to_id("▁")
-        self.known: dict[int, tuple] = {}
-
-    def _b_ids(self, text: str) -> list[int]:
-        """The second side's ids; it puts a blank before what it is given."""
-        if text == " ":
-            return [self.blank]
-        if text.startswith(" "):
-            return self.b.encode(text[1:])
-        return self.b.encode(text)[1:]
-
-    def align(self, data: bytes) -> tuple | None:
-        """Token counts, groups, their text and the linked pairs; None where bytes are lost."""
-        text = data.decode()
-        a_ids, b_ids = self.a.encode_ordinary(text), self._b_ids(text)
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        links, groups = link_tokens(a_ids, list(map(len, a_bytes)), b_ids, list(map(len, b_bytes)))
-        shown = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
-        pairs = np.array(links, np.uint64)
-        return len(a_ids), len(b_ids), len(groups), len(links), shown.encode(), \
-            (pairs[:, 0] << np.uint64(32) | pairs[:, 1]).tobytes()
-
-    def run(self, ids: pa.Array, data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) \
-            -> tuple[list[dict], list[np.ndarray]]:
+        self.a, self.b = _bytes_side(a_path), _pieces_side(b_path)
+
+    def align(self, ids: pa.Array, data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) \
+            -> tuple[pa.StructArray, list[np.ndarray]]:
         """Rows of some documents, and their pairs: distinct ones, holders, documents, links.
 
         ``whole`` marks texts that must not be cut.
@@ -127,80 +134,80 @@ class Aligner:
         w = split_words(data, offsets)
         ends = w.ends[np.append(data, np.uint8(0))[w.ends] != CARRIAGE_RETURN]
         ends = ends[~whole[np.searchsorted(offsets, ends) - 1]]
-        cuts = np.unique(np.concatenate([ends, offsets]))
-        starts, ends = cuts[:-1], cuts[1:]
-        hashes, first, unit = np.unique(byte_sequences(data).hash(starts, ends), return_index=True,
-                                        return_inverse=True)
-        if len(self.known) > REMEMBERED_UNITS:
-            self.known = {}
-        blob, units = data.tobytes(), []
-        for h, a, b in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
-            found = self.known.get(h, self)
-            if found is self:
-                found = self.align(blob[a:b])
-                if b - a < 100:
-                    self.known[h] = found
-            units.append(found or (0, 0, 0, 0, b"", b""))
-        bad = np.array([not u[0] for u in units], bool)
-        bounds = np.searchsorted(cuts, offsets)
-        doc = np.repeat(np.arange(len(ids)), np.diff(bounds))
-        lossy = np.bincount(doc, bad[unit], len(ids)) > 0
-        sizes = np.array([u[:4] for u in units], np.int64).reshape(-1, 4)
-        sums = np.vstack([np.zeros((1, 4), np.int64), np.cumsum(sizes[unit], axis=0)])[bounds]
-        counts = np.diff(sums, axis=0) * ~lossy[:, None]
-        rows = []
-        for i, (doc_id, a, b) in enumerate(zip(ids.to_pylist(), bounds[:-1].tolist(),
-                                               bounds[1:].tolist())):
-            shown = "" if lossy[i] or a == b else hashlib.sha256(
-                b";".join([units[u][4] for u in unit[a:b].tolist()])).hexdigest()
-            rows.append({"id": doc_id, "groups_sha256": shown,
-                         **dict(zip(("n_a", "n_b", "n_groups", "n_links"), counts[i].tolist()))})
-        kept = ~lossy[doc]
-        return rows, _held_pairs(b"".join([u[5] for u in units]), sizes[:, 3], unit[kept], doc[kept],
-                                 len(ids))
-
-
-def _held_pairs(codes: bytes, sizes: np.ndarray, unit: np.ndarray, doc: np.ndarray, docs: int) \
-        -> list[np.ndarray]:
+        cuts = np.sort(np.concatenate([ends, offsets]))
+        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+        words = byte_sequences(data).hash(cuts[:-1], cuts[1:]), data, cuts[:-1], cuts[1:]
+        (a, a_before), (b, b_before) = self.a.ids_of(*words), self.b.ids_of(*words)
+        bounds, n = np.searchsorted(cuts, offsets), len(ids)
+        a_doc, b_doc = (np.repeat(np.arange(n), np.diff(before[bounds])) for before in (a_before, b_before))
+        lossy = (np.bincount(a_doc[a == len(self.a.id_bytes)], minlength=n)
+                 + np.bincount(b_doc[b == len(self.b.id_bytes)], minlength=n)) > 0
+        a, a_doc, b, b_doc = a[~lossy[a_doc]], a_doc[~lossy[a_doc]], b[~lossy[b_doc]], b_doc[~lossy[b_doc]]
+        # Both sides now cover the same bytes, so places count through all documents.
+        a_end, b_end = np.cumsum(self.a.sizes_of_ids[a]), np.cumsum(self.b.sizes_of_ids[b])
+        first = np.searchsorted(b_end, a_end - self.a.sizes_of_ids[a], "right")
+        last = np.searchsorted(b_end, a_end)
+        links = last - first + 1
+        closed, b_closed = b_end[last] == a_end, np.zeros(len(b), bool)
+        b_closed[last[closed]] = True
+        group, b_group = _in_groups(closed), _in_groups(b_closed)
+        other = np.arange(links.sum()) + np.repeat(first - (np.cumsum(links) - links), links)
+        doc = np.repeat(a_doc, links)
+        counts = [np.bincount(d, minlength=n) for d in (a_doc, b_doc, a_doc[closed], doc)]
+        rows = pa.StructArray.from_arrays(
+            [ids, *map(pa.array, counts), pa.array(self._digests(a, group, b, b_group, counts))],
+            ["id", *COUNTS, "groups_sha256"])
+        return rows, _held_pairs(np.repeat(a, links) << 32 | b[other], doc, n)
+
+    def _digests(self, a: np.ndarray, group: np.ndarray, b: np.ndarray, b_group: np.ndarray,
+                 counts: list[np.ndarray]) -> list[str]:
+        """Per document the digest of its groups, each written as its ids of either side."""
+        shown = np.empty(len(a) + len(b), object)
+        opens, b_opens = (np.append(True, g[1:] != g[:-1])[:len(g)] for g in (group, b_group))
+        place = np.arange(len(a)) + np.searchsorted(b_group, group)
+        b_place = np.arange(len(b)) + np.searchsorted(group, b_group, "right")
+        for side, ids, at, new, mark in ((self.a, a, place, opens, 0), (self.b, b, b_place, b_opens, 1)):
+            shown[at[new]] = side.shown[mark][ids[new]]
+            shown[at[~new]] = side.shown[2][ids[~new]]
+        ends = np.cumsum(counts[0] + counts[1]).tolist()
+        return [hashlib.sha256(b"".join(shown[i:j].tolist())[1:]).hexdigest() if i < j else ""
+                for i, j in zip([0] + ends, ends)]
+
+
+def _held_pairs(links: np.ndarray, doc: np.ndarray, docs: int) -> list[np.ndarray]:
     """Distinct pairs, documents that hold each, those documents by pair, and their links."""
-    pairs, number = np.unique(np.frombuffer(codes, np.uint64), return_inverse=True)
-    where, n = np.cumsum(sizes) - sizes, sizes[unit]
-    source = np.arange(n.sum()) + np.repeat(where[unit] - (np.cumsum(n) - n), n)
-    held, links = np.unique(number[source] * docs + np.repeat(doc, n), return_counts=True)
+    pairs, number = np.unique(links, return_inverse=True)
+    held, times = np.unique(number * docs + doc, return_counts=True)
     pair = held // max(docs, 1)
-    present = np.bincount(pair, minlength=len(pairs))
-    return [pairs[present > 0], present[present > 0].astype(np.uint32),
-            (held - pair * docs).astype(np.uint32), links.astype(np.uint32)]
+    return [pairs, np.bincount(pair, minlength=len(pairs)).astype(np.uint32),
+            (held - pair * docs).astype(np.uint32), times.astype(np.uint32)]
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
 def _run_rows(a_path: str, b_path: str):
-    schema = pa.schema([("run", pa.int64()), ("n_pairs", pa.int64()), ("docs", pa.list_(pa.struct(
-        [("id", pa.int64()), *((n, pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")),
-         ("groups_sha256", pa.string())]))), *((n, pa.binary()) for n in
-                                               ("pairs", "held", "docs_of_pairs", "links"))])
-
     def rows(batches):
         key, run = (a_path, b_path), TaskContext.get().partitionId() << 32
-        aligner = _aligners.get(key) or _aligners.setdefault(key, Aligner(*key))
+        if key not in _aligners:
+            _aligners[key] = Aligner(*key)
         for batch in batches:
             whole = np.asarray(pc.match_substring_regex(batch.column(1), OTHER_SPACE)
                                .to_numpy(zero_copy_only=False), bool)
             for first, last, data, offsets in text_chunks(batch.column(1)):
-                docs, held = aligner.run(batch.column(0).slice(first, last - first), data, offsets,
-                                         whole[first:last])
-                yield pa.RecordBatch.from_pylist(
-                    [{"run": run, "n_pairs": len(held[0]), "docs": docs, "pairs": _packed(held[0]),
-                      "held": _packed(held[1]), "docs_of_pairs": _packed(held[2]),
-                      "links": _packed(held[3])}], schema)
+                docs, held = _aligners[key].align(batch.column(0).slice(first, last - first), data,
+                                                  offsets, whole[first:last])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([run]), pa.array([len(held[0])]),
+                     pa.ListArray.from_arrays([0, len(docs)], docs),
+                     *(pa.array([_packed(h)]) for h in held)],
+                    ["run", "n_pairs", "docs", "pairs", "held", "docs_of_pairs", "links"])
                 run += 1
     return rows
 
 
 def _part(pairs: np.ndarray, parts: int) -> np.ndarray:
-    return ((pairs >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    return (pairs >> 32) % parts
 
 
 def _dealt_rows(parts: int):
@@ -208,7 +215,7 @@ def _dealt_rows(parts: int):
     def rows(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                pairs, held = _unpacked(row["pairs"], "u8"), _unpacked(row["held"], "u4")
+                pairs, held = _unpacked(row["pairs"], "i8"), _unpacked(row["held"], "u4")
                 part = _part(pairs, parts)
                 order = np.argsort(part, kind="stable")
                 present, at = np.unique(part[order], return_index=True)
@@ -223,14 +230,14 @@ def _dealt_rows(parts: int):
 
 def _slices(run: int, pairs: np.ndarray):
     """One entry for each first id of a sorted run: the id, the run and the id's places there."""
-    first = pairs >> np.uint64(32)
+    first = pairs >> 32
     cuts = np.append(np.flatnonzero(np.append(True, first[1:] != first[:-1])), len(first))
     return zip(first[cuts[:-1]].tolist(), [run] * len(cuts), cuts[:-1].tolist(), cuts[1:].tolist())
 
 
 def _count_part(table: pa.Table) -> pa.Table:
     """Merges one part's runs; each gets its pairs' counts back, doubled, plus 1 for the highest."""
-    pairs = [_unpacked(b, "u8") for b in table.column("pairs").to_pylist()]
+    pairs = [_unpacked(b, "i8") for b in table.column("pairs").to_pylist()]
     held = [_unpacked(b, "u4") for b in table.column("held").to_pylist()]
     counts = [np.zeros(len(p), np.int64) for p in pairs]
     merged = merge(*(_slices(i, p) for i, p in enumerate(pairs)))
@@ -251,7 +258,7 @@ def _doc_rows(parts: int):
         for batch in batches:
             for docs, blobs, *held in zip(*(batch.column(n) for n in (
                     "docs", "counts", "pairs", "held", "docs_of_pairs", "links"))):
-                pairs = _unpacked(held[0].as_py(), "u8")
+                pairs = _unpacked(held[0].as_py(), "i8")
                 holders, doc, links = (_unpacked(h.as_py(), "u4") for h in held[1:])
                 count, part = np.zeros(len(pairs), np.int64), _part(pairs, parts)
                 for blob in blobs.as_py() or ():
