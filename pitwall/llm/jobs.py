@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import (language_model, leaks, neighbours, packing, repeats, similar, surrogates,
-                         toxicity)
+from pitwall.llm import (alignment, language_model, leaks, licences, neighbours, packing, repeats, similar,
+                         surrogates, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _remainder(10) == 0
     model = language_model.fit(docs.filter(~held_out).select("text"))
     return language_model.score(docs, model).withColumn("held_out", held_out)
+
+
+def label_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or carries."""
+    return licences.licence_labels(_table(spark, data_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens of two tokenizers lie over each other."""
+    return alignment.align_tokens(_table(spark, data_dir, "documents"))
