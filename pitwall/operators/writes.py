@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -208,9 +209,49 @@ def finish_interrupted_merge(spark: SparkSession, spec: TableSpec) -> None:
             fs.create(_fs(spark, f"{merge.path}/{APPLIED_MARKER}")[1], True).close()
 
 
+def _partition_path(spec: TableSpec, value) -> str:
+    return f"{spec.path}/{spec.partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def clear_partitions(spark: SparkSession, spec: TableSpec, values) -> None:
+    """Removes all rows of the given partitions by overwriting each with an empty file.
+
+    ``values`` are partition values without characters that folder names escape, such as
+    numbers and dates.  A partition that does not exist is left out.
+    """
+    finish_interrupted_merge(spark, spec)
+    if not table_exists(spark, spec):
+        return
+    stored = stored_schema(spark, spec)
+    empty = spark.createDataFrame([], T.StructType([f for f in stored.fields if f.name != spec.partition]))
+    for value in values:
+        if path_exists(spark, _partition_path(spec, value)):
+            empty.write.mode("overwrite").parquet(_partition_path(spec, value))
+
+
+def restore_partitions(df: DataFrame, spec: TableSpec, values) -> None:
+    """Gives the named partitions exactly the rows of ``df``; one without rows there becomes empty.
+
+    ``df`` must hold no rows of other partitions.  A rerun after a failure ends in the same state.
+    """
+    spark = df.sparkSession
+    rows = replace(spec, path=f"{spec.path.rstrip('/')}__restored-{uuid.uuid4().hex}")
+    replace_table(df, rows)
+    written = read_table(spark, rows, with_partition=True)
+    present = {r[0] for r in written.select(spec.partition).distinct().collect()}
+    finish_interrupted_merge(spark, spec)
+    _replace_partitions(written, spec)
+    clear_partitions(spark, spec, [v for v in values if v not in present])
+    fs, folder = _fs(spark, rows.path)
+    fs.delete(folder, True)
+
+
 def append_partitioned(df: DataFrame, spec: TableSpec) -> None:
-    """Appends rows to the table."""
+    """Appends rows to the table; creates it if missing."""
     finish_interrupted_merge(df.sparkSession, spec)
+    if not table_exists(df.sparkSession, spec):
+        replace_table(df, spec)
+        return
     writer = _layout(with_partition_column(df, spec), spec).write.mode("append")
     if spec.partition:
         writer = writer.partitionBy(spec.partition)
@@ -253,8 +294,17 @@ def fail_on_duplicate_keys(df: DataFrame, keys, message: str) -> DataFrame:
     return df.withColumn("_keep", checked).where(F.col("_keep")).drop("_keep")
 
 
-def upsert_plan(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
-                null_safe: bool = False) -> DataFrame:
+def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns that a table declares, in its types: 4.5 arrives in an int column as 4.
+
+    Declared columns that ``df`` lacks are left out.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields
+                       if f.name in df.columns])
+
+
+def upsert_plan(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, null_safe: bool = False,
+                null_within: str | None = None) -> DataFrame:
     """The rows an upsert writes back: touched partitions' stored rows minus matches, plus ``df``.
 
     The stored scan is joined to the change set's partition values, so at
@@ -269,28 +319,36 @@ def upsert_plan(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
                               else [])
     if null_safe:
         keys_df = src.select(*[F.col(k).alias(f"_k_{k}") for k in join_keys])
+        if null_within:
+            keys_df = src.select(*[F.col(k).alias(f"_k_{k}") for k in join_keys],
+                                 F.col(null_within).alias("_within"))
         cond = [stored[k].eqNullSafe(keys_df[f"_k_{k}"]) for k in join_keys]
+        if null_within:
+            known = reduce(Column.__and__, [stored[k].isNotNull() for k in keys])
+            cond.append(known | stored[null_within].eqNullSafe(keys_df["_within"]))
         kept = stored.join(keys_df, cond, "left_anti")
     else:
         kept = stored.join(src.select(*join_keys), join_keys, "left_anti")
     return kept.unionByName(src.select(*kept.columns))
 
 
-def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys,
-               null_safe: bool = False) -> None:
+def upsert_all(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, null_safe: bool = False,
+               null_within: str | None = None) -> None:
     """Keyed upsert: matched rows take every source column, new rows are inserted.
 
     Rows of other keys stay and nothing is deleted.  Keys compare with
     ``=``, so a NULL key never matches and is inserted again on a rerun;
     with ``null_safe`` NULL matches NULL, for keys such as a driver name
-    that can be unknown.  The first write creates the table.  Only the
+    that can be unknown; with ``null_within`` it does so only among rows
+    that are equal in that column, a delivery's date for instance.  The
+    first write creates the table.  Only the
     partitions present in the change set are read and rewritten.
     """
     finish_interrupted_merge(spark, spec)
     if not table_exists(spark, spec):
         replace_table(with_partition_column(df, spec), spec)
         return
-    _write_merge(upsert_plan(spark, df, spec, keys, null_safe), spec)
+    _write_merge(upsert_plan(spark, df, spec, keys, null_safe, null_within), spec)
 
 
 def upsert_columns(spark: SparkSession, df: DataFrame, spec: TableSpec, keys, update_cols,

@@ -121,9 +121,10 @@ def race_results_by_delivery(raw: dict, data_source: str = DEFAULT_SOURCE,
 
 def race_results_state(raw: dict, data_source: str = DEFAULT_SOURCE, now=None) -> DataFrame:
     """race_results after every delivery: for each (race, driver name), the rows of the
-    latest delivery that sent that pair (NULL names match each other)."""
+    latest delivery that sent that pair.  An unknown name replaces nothing, so all its rows stay."""
     rows = race_results_by_delivery(raw, data_source, now)
-    w = Window.partitionBy("race_id", "driver_name")
+    w = Window.partitionBy("race_id", "driver_name",
+                           F.when(F.col("driver_name").isNull(), F.col("file_date")))
     return (rows.withColumn("_last", F.max("file_date").over(w))
             .where(F.col("file_date") == F.col("_last")).drop("_last"))
 

@@ -86,7 +86,8 @@ RACE_RESULTS_BY_DELIVERY = """rr_d AS (
   JOIN constructors c ON c.constructorId = x.constructorId AND c.file_date = x.file_date)"""
 
 RACE_RESULTS_STATE = """rr AS (
-  SELECT * FROM (SELECT *, max(file_date) OVER (PARTITION BY race_id, driver_name) AS last_d
+  SELECT * FROM (SELECT *, max(file_date) OVER (
+    PARTITION BY race_id, driver_name, CASE WHEN driver_name IS NULL THEN file_date END) AS last_d
                  FROM rr_d)
   WHERE file_date = last_d)"""
 

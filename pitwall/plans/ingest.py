@@ -10,18 +10,17 @@ delivery later makes its values win again (a backfill).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.datasets import DATASETS, DIMENSIONS, race_bucket, shape
+from pitwall.datasets import DATASETS, DIMENSIONS, FACTS, race_bucket, shape
 from pitwall.functions.columns import run_time
-from pitwall.operators import relational as R
 from pitwall.operators.dedupe import dedupe_results_delivery
 from pitwall.operators.writes import (TableSpec, fail_on_conflicting_keys, overwrite_partitions,
                                       read_table, replace_table, table_exists, upsert_all)
+from pitwall.plans.load_checks import record_load_checks
 from pitwall.plans.warehouse import PROCESSED, Warehouse, run_concurrently
 from pitwall.sources.raw import delivery_dates, read_delivery
 
@@ -95,58 +94,15 @@ def ingest_drivers(spark, wh, raw_dir, file_date, data_source, now=None):
     return wh.read("drivers")
 
 
-@dataclass
-class ResultsLoadReport:
-    """Post-load checks of the results table, read when collected."""
-
-    rows_per_race: DataFrame
-    duplicate_keys: DataFrame
-
-
-def results_load_report(wh: Warehouse) -> ResultsLoadReport:
-    stored = wh.read("results")
-    return ResultsLoadReport(R.partition_row_counts(stored, "race_id"),
-                             R.duplicate_keys(stored, ["race_id", "driver_id"]))
-
-
-def results_load_log_spec(wh: Warehouse) -> TableSpec:
-    """Post-load checks of the results table, one row per delivery loaded."""
-    return TableSpec(f"{wh.layer_path('processed')}/results_load_log",
-                     ("file_date", "races", "stored_rows", "duplicate_pairs"), "delivery",
-                     lambda df: df["file_date"])
-
-
-def log_results_load(wh: Warehouse, file_date: str) -> None:
-    """Records races, stored rows and (race, driver) pairs held twice, right after a load.
-
-    The three figures come from one scan of the table and are written as
-    the delivery's partition of the log, so a rerun replaces its entry.
-    """
-    report = results_load_report(wh)
-    per_race = report.rows_per_race.agg(F.count(F.lit(1)).alias("races"),
-                                        F.sum("rows").alias("stored_rows"))
-    dups = report.duplicate_keys.agg(F.count(F.lit(1)).alias("duplicate_pairs"))
-    row = (per_race.select("races", "stored_rows",
-                           F.lit(None).cast("bigint").alias("duplicate_pairs"))
-           .unionByName(dups.select(F.lit(None).cast("bigint").alias("races"),
-                                    F.lit(None).cast("bigint").alias("stored_rows"),
-                                    "duplicate_pairs"))
-           .agg(*[F.max(c).alias(c) for c in ("races", "stored_rows", "duplicate_pairs")])
-           .select(F.lit(file_date).alias("file_date"), "races",
-                   F.col("stored_rows").cast("bigint").alias("stored_rows"), "duplicate_pairs"))
-    overwrite_partitions(row, results_load_log_spec(wh))
-
-
-def ingest_results(spark, wh, raw_dir, file_date, data_source, now=None) -> ResultsLoadReport:
+def ingest_results(spark, wh, raw_dir, file_date, data_source, now=None) -> DataFrame:
     """Dedupes one results delivery by race and driver and upserts it by (result_id, race_id).
 
-    After the load, rows per race and duplicate (race, driver) pairs are
-    recorded in the results load log; the returned report holds both in full.
+    Returns the report of the load, which is also kept: rows per race, and
+    drivers that hold several results of it.
     """
     ingest_dataset(spark, wh, "results", read_delivery(spark, raw_dir, "results", file_date),
                    data_source, now)
-    log_results_load(wh, file_date)
-    return results_load_report(wh)
+    return record_load_checks(spark, wh, raw_dir, file_date, ("results",))
 
 
 def ingest_pit_stops(spark, wh, raw_dir, file_date, data_source, now=None):
@@ -209,6 +165,7 @@ def ingest_batch(spark: SparkSession, wh: Warehouse, raw_dir: str, file_date: st
         (lambda n=name: ingest_dataset(spark, wh, n, read_delivery(spark, raw_dir, n, file_date),
                                        data_source, now))
         for name in PROCESSED])
+    record_load_checks(spark, wh, raw_dir, file_date, FACTS)
     parts = []
     for name in PROCESSED:
         delivered = (read_delivery(spark, raw_dir, name, file_date)

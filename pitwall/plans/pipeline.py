@@ -19,8 +19,9 @@ from pitwall.functions.columns import run_time
 from pitwall.operators.writes import TableSpec, overwrite_partitions, read_table, table_exists
 from pitwall.plans import marts
 from pitwall.plans.ingest import ingest_dataset, stored_row_counts
+from pitwall.plans.load_checks import (figures_spec, record_load_checks, record_table_figures)
 from pitwall.plans.warehouse import ALL_TABLES, Warehouse, run_concurrently
-from pitwall.sources.raw import delivery_dates, read_delivery
+from pitwall.sources.raw import DeliveryFiles, delivery_dates, read_delivery
 
 
 # Processed tables the presentation marts read.
@@ -58,7 +59,9 @@ def scored_merge_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def has_delivery(spark: SparkSession, raw_dir: str, file_date: str) -> bool:
-    """True if any dataset holds rows for the date (one row is enough)."""
+    """True if any dataset holds rows for the date (one row is enough), or a folder of files is there."""
+    if isinstance(raw_dir, DeliveryFiles):
+        return file_date in delivery_dates(spark, raw_dir)
     probes = [read_delivery(spark, raw_dir, n, file_date).select("file_date").limit(1)
               for n in DATASETS]
     return len(reduce(DataFrame.union, probes).limit(1).collect()) > 0
@@ -69,13 +72,15 @@ def refresh_presentation(spark: SparkSession, wh: Warehouse, raw_dir: str, file_
     """race_results first, then both standings, then the scored table."""
     marts.refresh_race_results(spark, wh, raw_dir, file_date, now)
 
+    seasons = marts.touched_seasons(spark, wh, raw_dir, file_date)
+
     def scored():
         change = marts.refresh_calculated_race_results(spark, wh, raw_dir, file_date, now)
         if raw_has_results(spark, raw_dir, file_date):
             log_scored_merge(wh, file_date, change)
 
-    run_concurrently([lambda: marts.refresh_driver_standings(spark, wh, file_date),
-                      lambda: marts.refresh_constructor_standings(spark, wh, file_date),
+    run_concurrently([lambda: marts.refresh_driver_standings(spark, wh, seasons),
+                      lambda: marts.refresh_constructor_standings(spark, wh, seasons),
                       scored])
 
 
@@ -87,7 +92,7 @@ def process_delivery(spark: SparkSession, wh: Warehouse, raw_dir: str, file_date
                      data_source: str, now=None) -> DataFrame:
     """Runs the weekly job for one delivery; returns each table's row count afterwards.
 
-    Fails before writing anything when the date has no delivery.
+    Rows per race and season and repeated cars are kept in the history of load checks.  Fails before writing anything when the date has no delivery.
     """
     if not has_delivery(spark, raw_dir, file_date):
         raise ValueError(f"no delivery for {file_date}")
@@ -107,6 +112,7 @@ def process_delivery(spark: SparkSession, wh: Warehouse, raw_dir: str, file_date
 
     others = [n for n in DATASETS if n not in MART_INPUTS]
     run_concurrently([marts_path] + [load(n) for n in others])
+    record_load_checks(spark, wh, raw_dir, file_date)
     return stored_row_counts(wh, ALL_TABLES)
 
 
@@ -119,6 +125,17 @@ def replay(spark: SparkSession, wh: Warehouse, raw_dir: str, data_source: str, n
     return out
 
 
+def run_with_figures(spark: SparkSession, wh: Warehouse, raw, data_source: str, now=None) -> DataFrame:
+    """Processes every delivery in date order; returns rows and filled values per table after each run.
+
+    ``raw`` may be :class:`DeliveryFiles`; each run then reads only the files of its own date.
+    """
+    for d in delivery_dates(spark, raw):
+        process_delivery(spark, wh, raw, d, data_source, now)
+        record_table_figures(spark, wh, d)
+    return read_table(spark, figures_spec(wh))
+
+
 def rebuild_from_scratch(spark: SparkSession, wh: Warehouse, raw_dir: str, data_source: str,
                          now=None) -> DataFrame:
     """Drops both layers, recreates them and replays every delivery in date order."""

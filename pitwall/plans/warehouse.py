@@ -1,10 +1,10 @@
 """The processed and presentation layers of one warehouse.
 
 A warehouse is a root folder with one Parquet folder per table and two
-catalog databases that name them.  Facts are partitioned by race-id bucket
-(consecutive races, so a weekly delivery rewrites one or two partitions);
-races and the marts are partitioned by season, which is what the standings
-refresh reads and rewrites.
+catalog databases that name them.  Facts and the marts that hold a row per
+result are partitioned by race-id bucket (consecutive races, so a weekly
+delivery rewrites one or two partitions, and a race that moves to another
+season keeps its partition); races and standings are partitioned by season.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pitwall.datasets import DATASETS, race_bucket
-from pitwall.operators.writes import TableSpec, read_table, stored_schema, table_exists
+from pitwall.operators.writes import TableSpec, read_table, replace_table, stored_schema, table_exists
 from pitwall.sources import catalog
 
 PROCESSED = tuple(DATASETS)
@@ -35,6 +36,7 @@ MART_COLUMNS = {
                                 "position", "points", "calculated_points", "created_date",
                                 "updated_date"),
 }
+BY_RACE = ("race_results", "calculated_race_results")
 
 
 class Warehouse:
@@ -74,12 +76,13 @@ class Warehouse:
     def spec(self, table: str) -> TableSpec:
         path = f"{self.layer_path(self.layer(table))}/{table}"
         if table in PROCESSED:
-            d = DATASETS[table]
-            if d.partition == "race_bucket":
-                return TableSpec(path, d.out_columns, "race_bucket",
-                                 lambda df: race_bucket(df["race_id"]))
-            return TableSpec(path, d.out_columns, d.partition)
-        return TableSpec(path, MART_COLUMNS[table], "race_year")
+            columns, partition = DATASETS[table].out_columns, DATASETS[table].partition
+        else:
+            columns = MART_COLUMNS[table]
+            partition = "race_bucket" if table in BY_RACE else "race_year"
+        if partition == "race_bucket":
+            return TableSpec(path, columns, partition, lambda df: race_bucket(df["race_id"]))
+        return TableSpec(path, columns, partition)
 
     def exists(self, table: str) -> bool:
         return table_exists(self.spark, self.spec(table))
@@ -88,6 +91,23 @@ class Warehouse:
         """The stored rows in the table's column order."""
         return read_table(self.spark, self.spec(table))
 
+    def copy_tables(self, other: "Warehouse") -> None:
+        """Fills another, empty warehouse with this one's tables, to try a change out on them."""
+        run_concurrently([lambda t=t: (replace_table(self.read(t), other.spec(t)), other.register(t))
+                          for t in ALL_TABLES if self.exists(t)])
+
+    def create_typed(self, table: str, types: str) -> T.StructType:
+        """Creates the catalog table with declared types if missing; returns the types it has.
+
+        Writers cast to them, whatever types their rows have.
+        """
+        self.create_layers()
+        spec = self.spec(table)
+        columns = T.StructType.fromDDL(types).fields + ([T.StructField(spec.partition, T.LongType())] if spec.hidden_partition else [])
+        catalog.create_typed_table(self.spark, self.qualified(table), T.StructType(columns), spec.path,
+                                   spec.partition)
+        return self.spark.table(self.qualified(table)).drop(*[spec.partition] * spec.hidden_partition).schema
+
     def create_layers(self) -> None:
         for layer in ("processed", "presentation"):
             catalog.create_layer(self.spark, f"{self.db_prefix}{layer}", self.layer_path(layer))

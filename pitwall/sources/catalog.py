@@ -40,16 +40,30 @@ def reset_layer(spark: SparkSession, db: str, location: str | None = None) -> No
 def create_typed_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
                        partition: str | None = None) -> None:
     """An empty Parquet table whose declared types govern later writes."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    part = f" PARTITIONED BY (`{partition}`)" if partition else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({cols}) USING parquet{part} "
-              f"LOCATION {sql_string(location)}")
+    _create_table(spark, name, location, schema, partition)
 
 
 _CREATE_LOCK = threading.Lock()
 _TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
+def _create_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None,
+                  partition: str | None) -> None:
+    """Creates the table without catalog-tracked partitions, so later path writes are found by listing."""
+    cols = ""
+    if schema is not None:
+        cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+    part = f" PARTITIONED BY (`{partition}`)" if schema is not None and partition else ""
+    with _CREATE_LOCK:
+        before = spark.conf.get(_TRACK_PARTITIONS, "true")
+        spark.conf.set(_TRACK_PARTITIONS, "false")
+        try:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)}{cols} USING parquet{part} "
+                      f"LOCATION {sql_string(path)}")
+        finally:
+            spark.conf.set(_TRACK_PARTITIONS, before)
+
+
 def register_table(spark: SparkSession, name: str, path: str,
                    schema: T.StructType | None = None, partition: str | None = None) -> None:
     """Registers (or refreshes) a catalog table over a Parquet folder.
@@ -60,19 +74,7 @@ def register_table(spark: SparkSession, name: str, path: str,
     with it, so a table without data files yet registers too.
     """
     if not spark.catalog.tableExists(name):
-        cols = ""
-        if schema is not None:
-            cols = " (" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                                    for f in schema.fields) + ")"
-        part = f" PARTITIONED BY (`{partition}`)" if schema is not None and partition else ""
-        with _CREATE_LOCK:
-            before = spark.conf.get(_TRACK_PARTITIONS, "true")
-            spark.conf.set(_TRACK_PARTITIONS, "false")
-            try:
-                spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)}{cols} USING parquet{part} "
-                          f"LOCATION {sql_string(path)}")
-            finally:
-                spark.conf.set(_TRACK_PARTITIONS, before)
+        _create_table(spark, name, path, schema, partition)
     spark.catalog.refreshTable(name)
 
 

@@ -14,7 +14,7 @@ checkpoint, and applies every micro-batch with ``foreachBatch``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from pitwall.operators.writes import upsert_all, upsert_columns
 from pitwall.plans import current, marts
 from pitwall.plans.ingest import shape_delivery
 from pitwall.plans.warehouse import Warehouse
-from pitwall.sources.files import file_date_from_path
+from pitwall.sources.files import EXACT_CSV, file_date_from_path
 from pitwall.sources.raw import read_raw
 
 
@@ -57,7 +57,7 @@ def read_landing_files(spark: SparkSession, root: str, name: str,
     """
     spec = DATASETS[name]
     reader = spark.readStream.schema(spec.raw_schema).format(spec.file_format)
-    for key, value in spec.file_options.items():
+    for key, value in {**(EXACT_CSV if spec.file_format == "csv" else {}), **spec.file_options}.items():
         reader = reader.option(key, value)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -117,10 +117,10 @@ def race_results_batch_rows(spark: SparkSession, raw_dir: str, batch: DataFrame,
         for n in ("circuits", "races", "drivers", "constructors")}
     dims["results"] = batch
     rows = current.race_results_by_delivery(dims, data_source, now)
-    last = rows.groupBy("race_id", "driver_name").agg(F.max("file_date").alias("_last"))
-    cond = [rows["race_id"] == last["race_id"], rows["driver_name"].eqNullSafe(last["driver_name"]),
-            rows["file_date"] == last["_last"]]
-    return rows.join(last, cond, "left_semi")
+    pair = Window.partitionBy("race_id", "driver_name",
+                              F.when(F.col("driver_name").isNull(), F.col("file_date")))
+    return (rows.withColumn("_last", F.max("file_date").over(pair))
+            .where(F.col("file_date") == F.col("_last")).drop("_last"))
 
 
 def scored_batch_rows(spark: SparkSession, raw_dir: str, batch: DataFrame, data_source: str,
@@ -163,24 +163,18 @@ def start_results_stream(spark: SparkSession, wh: Warehouse, raw_dir: str, landi
             if "results" in outputs:
                 apply_fact_batch(spark, wh, "results", batch, data_source)
             if outputs & {"race_results", "driver_standings", "constructor_standings"}:
-                rows = race_results_batch_rows(spark, raw_dir, batch, data_source, now)
-                upsert_all(spark, rows, wh.spec("race_results"), ["race_id", "driver_name"],
-                           null_safe=True)
-                wh.register("race_results")
-                seasons = (race_results_batch_rows(spark, raw_dir, batch, data_source, now)
-                           .select("race_year").distinct())
-                touched = wh.read("race_results").join(seasons, "race_year", "left_semi")
+                # Joined once: the upsert and the list of seasons read the same rows.
+                rows = race_results_batch_rows(spark, raw_dir, batch, data_source, now).persist()
+                marts.upsert_race_results(spark, wh, rows)
+                if outputs & {"driver_standings", "constructor_standings"}:
+                    seasons = [r.race_year for r in rows.select("race_year").distinct().collect()]
                 if "driver_standings" in outputs:
-                    upsert_all(spark, marts.driver_standings_rows(touched),
-                               wh.spec("driver_standings"), ["race_year", "driver_name"],
-                               null_safe=True)
-                    wh.register("driver_standings")
+                    marts.refresh_driver_standings(spark, wh, seasons)
                 if "constructor_standings" in outputs:
-                    upsert_all(spark, marts.constructor_standings_rows(touched),
-                               wh.spec("constructor_standings"), ["race_year", "team"],
-                               null_safe=True)
-                    wh.register("constructor_standings")
+                    marts.refresh_constructor_standings(spark, wh, seasons)
+                rows.unpersist()
             if "calculated_race_results" in outputs:
+                wh.create_typed("calculated_race_results", marts.SCORED_TYPES)
                 change = scored_batch_rows(spark, raw_dir, batch, data_source, now)
                 upsert_columns(spark, change, wh.spec("calculated_race_results"),
                                ["driver_id", "race_id"],

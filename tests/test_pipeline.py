@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans import current, jobs, pipeline
+from pitwall.plans import current, jobs, load_checks, pipeline
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_folder
 from pitwall.sources.raw import delivery_dates, raw_tables, read_delivery
@@ -91,21 +91,20 @@ def test_backfill_makes_the_replayed_delivery_win(spark, data_root):
     _assert_same(got, rest.unionByName(again))
 
 
-def test_results_load_logs_checks_per_delivery(spark, data_root):
-    from pitwall.operators.writes import read_table
-    from pitwall.plans import ingest
-
+def test_the_load_history_equals_a_full_count_after_each_run(spark, data_root):
     raw = raw_dir(data_root, "sf0.001")
-    wh = Warehouse.fresh(spark, new_run_folder(spark, "load-log"))
-    dates = delivery_dates(spark, raw, ["results"])
-    for d in dates:
-        report = ingest.ingest_results(spark, wh, raw, d, "test")
-    log = {r.file_date: r for r in read_table(spark, ingest.results_load_log_spec(wh)).collect()}
-    assert sorted(log) == dates
-    last = log[dates[-1]]
-    assert last.stored_rows == wh.read("results").count()
-    assert last.races == report.rows_per_race.count()
-    assert last.duplicate_pairs == report.duplicate_keys.count()
+    wh = Warehouse.fresh(spark, new_run_folder(spark, "load-checks"))
+    counted = {}
+    for d in delivery_dates(spark, raw)[:3]:
+        pipeline.process_delivery(spark, wh, raw, d, "test")
+        for table, part in load_checks.PART_OF.items():
+            for r in wh.read(table).groupBy(part).count().collect():
+                counted[d, table, r[0]] = r[1]
+    got = load_checks.load_check_history(spark, wh).collect()
+    assert {(r.file_date, r.table_name, r.part): r.rows for r in got} == counted and len(got) == len(counted)
+    pairs = wh.read("results").groupBy("race_id", "driver_id").count().where("count > 1").groupBy("race_id").count()
+    assert {r.part: r.repeated for r in got if r.file_date == d and r.repeated} == {r[0]: r[1] for r in pairs.collect()}
+    assert {r.repeated is None for r in got if r.table_name != "results"} == {True}
 
 
 LAP_SCHEMA = ("raceId bigint, driverId bigint, lap int, position int, time string, "

@@ -9,7 +9,8 @@ from pitwall.operators.writes import read_table
 from pitwall.plans import current
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_folder
-from pitwall.sources.raw import delivery_dates, raw_tables, read_raw
+from pitwall.sources.files import write_delivery
+from pitwall.sources.raw import delivery_dates, raw_tables, read_delivery, read_raw
 from pitwall.streaming import deliveries, live
 
 from conftest import raw_dir, rows_of, same_rows
@@ -98,19 +99,17 @@ def test_live_running_order_with_late_and_repeated_rows(spark):
 
 
 def test_stream_over_raw_delivery_files(spark, data_root):
-    from test_sources import write_delivery_files
-
     raw = raw_dir(data_root, "sf0.001")
     dates = delivery_dates(spark, raw, ["qualifying"])
     wh = Warehouse.fresh(spark, new_run_folder(spark, "stream-files"))
-    landing = f"{wh.root}/raw".replace("file:", "")
+    landing = f"{wh.root}/raw"
     for d in dates[:2]:
-        write_delivery_files(spark, raw, landing, "qualifying", d)
+        write_delivery(read_delivery(spark, raw, "qualifying", d), landing, "qualifying", d)
     ckpt = f"{wh.root}/ckpt"
     _run(deliveries.start_fact_stream(spark, wh, "qualifying", landing, ckpt, "test",
                                       raw_files=True))
     for d in dates[2:]:
-        write_delivery_files(spark, raw, landing, "qualifying", d)
+        write_delivery(read_delivery(spark, raw, "qualifying", d), landing, "qualifying", d)
     _run(deliveries.start_fact_stream(spark, wh, "qualifying", landing, ckpt, "test",
                                       raw_files=True))
     _same(wh.read("qualifying"), current.processed("qualifying", read_raw(spark, raw,
