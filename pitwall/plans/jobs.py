@@ -10,12 +10,14 @@ and checks read the processed state directly (see
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.writes import read_table
-from pitwall.plans import analytics, audits, current, ingest, marts, pipeline, reports
+from pitwall.plans import (analytics, audits, current, ingest, load_checks, marts, pipeline, raw_layer,
+                           reports, restatement, rollback)
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import apply_settings, new_run_folder
 from pitwall.sources.raw import delivery_dates, raw_tables, read_delivery, read_raw
@@ -51,6 +53,14 @@ def replayed_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     return wh
 
 
+def copied_warehouse(spark: SparkSession, raw_dir: str, label: str) -> Warehouse:
+    """A copy of the replayed warehouse, for jobs that change its tables."""
+    wh, copy = replayed_warehouse(spark, raw_dir), _fresh(spark, label)
+    wh.copy_tables(copy)
+    load_checks.copy_history(spark, wh, copy)
+    return copy
+
+
 def _state(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     apply_settings(spark)
     return current.processed(name, read_raw(spark, raw_dir, name), SOURCE)
@@ -194,6 +204,36 @@ def scored_change_set_size(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.scored_merge_log(spark, replayed_warehouse(spark, raw_dir))
 
 
+def run_with_figures(spark: SparkSession, raw) -> DataFrame:
+    """Rows and filled values of every table after each delivery's weekly run, from empty tables."""
+    return pipeline.run_with_figures(spark, _fresh(spark, "weekly-figures"), raw, SOURCE)
+
+
+def profile_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Registers raw tables over the delivery files below ``root`` and profiles every column."""
+    apply_settings(spark)
+    db = f"raw_{uuid.uuid4().hex[:8]}"
+    raw_layer.register_raw_layer(spark, db, root)
+    return raw_layer.profile_raw_layer(spark, db)
+
+
+def load_check_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """After each delivery's run: rows per race or season, and drivers with several results of a race."""
+    return load_checks.load_check_history(spark, replayed_warehouse(spark, raw_dir))
+
+
+def roll_back_delivery(spark: SparkSession, raw_dir: str, file_date: str | None = None) -> DataFrame:
+    """Rows and points by table and delivery after one delivery, by default the last but one, is withdrawn."""
+    wh = copied_warehouse(spark, raw_dir, "rollback")
+    rollback.withdraw_delivery(spark, wh, raw_dir, file_date or delivery_dates(spark, raw_dir)[-2], SOURCE)
+    return rollback.held_by_delivery(wh)
+
+
+def standings_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Driver standings that change when race results follow the current results and snapshots."""
+    return restatement.restate(spark, copied_warehouse(spark, raw_dir, "restatement"))
+
+
 def affected_seasons(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Seasons the latest delivery touched, which its standings refresh recomputes."""
     raw = _raw(spark, raw_dir)

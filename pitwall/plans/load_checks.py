@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.datasets import race_bucket
 from pitwall.functions.columns import run_time
-from pitwall.operators.writes import TableSpec, overwrite_partitions, read_table, table_exists
+from pitwall.operators.writes import TableSpec, overwrite_partitions, read_table, replace_table, table_exists
 from pitwall.plans.warehouse import ALL_TABLES, Warehouse
 from pitwall.sources.raw import read_delivery
 
@@ -79,6 +79,11 @@ def record_load_checks(spark: SparkSession, wh: Warehouse, raw, file_date: str,
     return load_check_history(spark, wh).where(F.col("file_date") == file_date)
 
 
+def copy_history(spark: SparkSession, wh: Warehouse, other: Warehouse) -> None:
+    """Gives a copy of the tables the history that belongs to them."""
+    replace_table(read_table(spark, history_spec(wh)), history_spec(other))
+
+
 def load_check_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Every run's report: file_date, table_name, part, rows and repeated."""
     return read_table(spark, history_spec(wh)).drop("checked_at")

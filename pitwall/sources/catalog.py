@@ -12,6 +12,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pitwall.sources.files import EXACT_CSV
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -97,17 +99,18 @@ def describe_object(spark: SparkSession, name: str, database: bool = False) -> D
 
 def external_table_csv(spark: SparkSession, name: str, schema: T.StructType, path: str,
                        header: bool) -> DataFrame:
-    """Drops and re-registers a schema-on-read table over a CSV file or folder."""
+    """Drops and re-registers a schema-on-read table over CSV files; the path may be a pattern."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = ", ".join(f"{k} {sql_string(v)}" for k, v in EXACT_CSV.items())
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     spark.sql(f"CREATE TABLE {quote(name)} ({cols}) USING csv "
-              f"OPTIONS (path {sql_string(path)}, header '{str(header).lower()}')")
+              f"OPTIONS (path {sql_string(path)}, header '{str(header).lower()}', {options})")
     return spark.table(name)
 
 
 def external_table_json(spark: SparkSession, name: str, schema: T.StructType, path: str,
                         multiline: bool = False) -> DataFrame:
-    """Drops and re-registers a schema-on-read table over JSON files."""
+    """Drops and re-registers a schema-on-read table over JSON files; the path may be a pattern."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     spark.sql(f"CREATE TABLE {quote(name)} ({cols}) USING json "
