@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.writes import read_table
-from pitwall.plans import (analytics, audits, current, ingest, load_checks, marts, pipeline, raw_layer,
-                           reports, restatement, rollback)
+from pitwall.plans import (analytics, audits, crossed_effects, current, forecasts, ingest, load_checks, marts,
+                           pipeline, raw_layer, reports, restatement, rollback, stints)
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import apply_settings, new_run_folder
-from pitwall.sources.raw import delivery_dates, raw_tables, read_delivery, read_raw
+from pitwall.sources.raw import delivery_dates, latest_snapshot, raw_tables, read_delivery, read_raw
 from pitwall.streaming import deliveries, live
 
 SOURCE = current.DEFAULT_SOURCE
@@ -571,3 +571,31 @@ def pit_stop_extremes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.pit_stop_extremes(_state(spark, raw_dir, "pit_stops"),
                                        _state(spark, raw_dir, "results"),
                                        _state(spark, raw_dir, "races"))
+
+
+# Strategy and forecasts -------------------------------------------------------------
+
+def stint_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pace of every car between its pit stops, and how it fades lap by lap."""
+    return stints.stint_pace(_state(spark, raw_dir, "lap_times"), _state(spark, raw_dir, "pit_stops"))
+
+
+def driver_strength_beyond_car(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The finishing order each driver would reach in an average car."""
+    return crossed_effects.driver_strength(_state(spark, raw_dir, "results"), _state(spark, raw_dir, "races"))
+
+
+def _calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Season and date of every race in the latest delivery; processed races keep start times only."""
+    return latest_snapshot(_raw(spark, raw_dir)["races"]).select(
+        F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date"))
+
+
+def mid_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every driver's first half of every season, and the points scored after it."""
+    return forecasts.mid_season(_state(spark, raw_dir, "results"), _calendar(spark, raw_dir))
+
+
+def season_points_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Final points and championship rank of each driver as expected at half of the season."""
+    return forecasts.season_points_forecast(_state(spark, raw_dir, "results"), _calendar(spark, raw_dir))
