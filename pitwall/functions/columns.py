@@ -22,11 +22,6 @@ LAP_TIME = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 UNKNOWN = "\\N"
 
 
-def struct_field(col: Column, name: str) -> Column:
-    """A field of a struct column, such as ``name.forename``."""
-    return col.getField(name)
-
-
 def full_name(forename: Column, surname: Column) -> Column:
     """Forename, one space, surname, kept as they are; NULL if either is NULL."""
     return F.concat(forename, F.lit(" "), surname)
@@ -74,21 +69,6 @@ def position_score(position: Column, cutoff: int = 10) -> Column:
     return F.lit(cutoff + 1) - position
 
 
-def win_flag(position: Column) -> Column:
-    """TRUE for a win, otherwise NULL."""
-    return F.when(position == 1, F.lit(True))
-
-
-def add_lineage(df, data_source: str, file_date: str):
-    """Adds the source label and delivery date as constant columns."""
-    return df.withColumns({"data_source": F.lit(data_source), "file_date": F.lit(file_date)})
-
-
-def add_audit_timestamp(df, name: str, now=None):
-    """Adds ``name`` as the run time: ``now`` when given, else the current instant."""
-    return df.withColumn(name, run_time(now))
-
-
 def run_time(now=None) -> Column:
     """The run time as a timestamp column: a given instant, or the current instant.
 
@@ -100,44 +80,3 @@ def run_time(now=None) -> Column:
     if isinstance(now, Column):
         return now
     return F.lit(now).cast("timestamp")
-
-
-def select_columns(df, cols):
-    """Keeps and orders columns."""
-    return df.select(*cols)
-
-
-def drop_columns(df, cols):
-    """Removes columns; absent names are ignored."""
-    return df.drop(*cols)
-
-
-def rename_columns(df, mapping: dict):
-    """Renames columns; a name that is absent is ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present)
-
-
-def partition_column_last(df, part: str):
-    """Moves the partition column to the end, as a positional insert needs."""
-    return df.select(*[c for c in df.columns if c != part], part)
-
-
-def filter_equals(df, col: str, value):
-    """Rows whose ``col`` equals ``value``."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_scoring_rows(df, file_date: str, cutoff: int = 10):
-    """Rows of one delivery with ``position <= cutoff``; NULL positions drop out."""
-    return df.where((F.col("position") <= cutoff) & (F.col("file_date") == F.lit(file_date)))
-
-
-def filter_between(df, col: str, lo, hi):
-    """Rows with ``lo <= col <= hi``."""
-    return df.where(F.col(col).between(lo, hi))
-
-
-def filter_in_list(df, col: str, values):
-    """Rows whose ``col`` is in ``values``; an empty list gives no rows, NULL never matches."""
-    return df.where(F.col(col).isin(list(values)))

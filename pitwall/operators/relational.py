@@ -58,11 +58,6 @@ def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
             .select("race_year").distinct())
 
 
-def group_sum(df: DataFrame, keys, col: str, alias: str) -> DataFrame:
-    """Sum per group; NULL when every input is NULL."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(alias))
-
-
 def conditional_count(cond) -> F.Column:
     """Rows where ``cond`` holds, 0 if none."""
     return F.count_if(cond)
@@ -80,10 +75,6 @@ def having_min_count(df: DataFrame, col: str, n: int) -> DataFrame:
     return df.where(F.col(col) >= n)
 
 
-def row_count(df: DataFrame, alias: str = "rows") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def partition_row_counts(df: DataFrame, part: str) -> DataFrame:
     """Rows per partition value, highest value first."""
     return (df.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))

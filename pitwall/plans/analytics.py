@@ -293,13 +293,15 @@ def approx_lap_time_quantiles(lap_times: DataFrame, accuracy: int = 10000) -> Da
         F.col("_q")[1].cast("int").alias("p90_ms"))
 
 
-def approx_season_participation(results: DataFrame, races: DataFrame,
-                                rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct drivers and teams per season (HyperLogLog++), exact entries."""
+def approx_season_participation(results: DataFrame, races: DataFrame, sketch_bits: int = 15) -> DataFrame:
+    """Approximate distinct drivers and teams per season, exact entries.
+
+    The sketches stay small for seasons with few drivers; 15 bits keep the error near half a percent.
+    """
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(sketch_bits)))
     r = results.join(races.select("race_id", "race_year"), "race_id")
     return r.groupBy("race_year").agg(
-        F.approx_count_distinct("driver_id", rsd).alias("drivers"),
-        F.approx_count_distinct("constructor_id", rsd).alias("teams"),
+        distinct("driver_id").alias("drivers"), distinct("constructor_id").alias("teams"),
         F.count(F.lit(1)).alias("entries"))
 
 

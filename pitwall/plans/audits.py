@@ -220,7 +220,3 @@ def season_champions(driver_standings: DataFrame, constructor_standings: DataFra
         "race_year", F.lit("team").alias("kind"), F.col("team").alias("name"),
         "total_points", "wins")
     return d.unionByName(t)
-
-
-def full_driver_name(drivers_raw: DataFrame) -> F.Column:
-    return full_name(F.col("name.forename"), F.col("name.surname"))

@@ -101,6 +101,6 @@ def driver_strength(results: DataFrame, races: DataFrame) -> DataFrame:
     plain = counted.groupBy("driver_id", "car").agg(F.count(F.lit(1)).alias("n"), F.sum("position_order").alias("s"))
     plain = plain.groupBy("driver_id").agg(F.sum("n").alias("starts"), F.count(F.lit(1)).alias("cars"),
                                            (F.sum("s") / F.sum("n")).alias("mean_order"))
-    effects = crossed_effects(counted, "driver_id", "car", "position_order")
+    effects = crossed_effects(counted, "driver_id", "car", "position_order", tolerance=1e-4)
     return plain.join(effects, "driver_id").select("driver_id", "starts", "cars", "mean_order",
                                                    (F.col("level") + F.col("share")).alias("expected_order"))

@@ -39,14 +39,18 @@ def _fresh(spark: SparkSession, label: str) -> Warehouse:
 def replayed_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     """A warehouse with every delivery processed in date order.
 
-    It is kept for the session; later calls process only deliveries that arrived since.
+    It is kept for the session; later calls process only deliveries that arrived since.  If one of
+    these is older than one processed before, all are processed anew, so that the latest still wins.
     """
     key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"))
     with _replay_lock:
         if key not in _replayed:
             _replayed[key] = _fresh(spark, "replay"), set()
+        dates = delivery_dates(spark, raw_dir)
+        if any(d < max(_replayed[key][1], default="") for d in set(dates) - _replayed[key][1]):
+            _replayed[key] = _fresh(spark, "replay"), set()
         wh, done = _replayed[key]
-        for date in delivery_dates(spark, raw_dir):
+        for date in dates:
             if date not in done:
                 pipeline.process_delivery(spark, wh, raw_dir, date, SOURCE)
                 done.add(date)
@@ -396,11 +400,15 @@ def heavy_hitter_drivers_by_laps(spark: SparkSession, raw_dir: str) -> DataFrame
 # Checks --------------------------------------------------------------------------
 
 def validate_results(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Delivered result rows that break a consistency rule, written to a quarantine table."""
-    quarantine, _ = audits.validate_results(_raw(spark, raw_dir)["results"])
-    path = f"{new_run_folder(spark, 'quarantine')}/results"
-    quarantine.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Delivered result rows that break a consistency rule, written to a quarantine table.
+
+    The other rows are written unchanged to a table beside it.
+    """
+    quarantine, passed = audits.validate_results(_raw(spark, raw_dir)["results"])
+    folder = new_run_folder(spark, "validated-results")
+    passed.write.parquet(f"{folder}/passed")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def orphan_results(spark: SparkSession, raw_dir: str) -> DataFrame:

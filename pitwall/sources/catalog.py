@@ -80,11 +80,6 @@ def register_table(spark: SparkSession, name: str, path: str,
     spark.catalog.refreshTable(name)
 
 
-def temp_view(name: str, df: DataFrame) -> None:
-    """Names a DataFrame for the session, such as a delivery's change set."""
-    df.createOrReplaceTempView(name)
-
-
 def persistent_view(spark: SparkSession, name: str, query: str) -> None:
     """Publishes a query as a catalog view; it may refer to catalog tables only."""
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {query}")
@@ -116,15 +111,3 @@ def external_table_json(spark: SparkSession, name: str, schema: T.StructType, pa
     spark.sql(f"CREATE TABLE {quote(name)} ({cols}) USING json "
               f"OPTIONS (path {sql_string(path)}, multiLine '{str(multiline).lower()}')")
     return spark.table(name)
-
-
-def read_table_by_path(spark: SparkSession, path: str,
-                       schema: T.StructType | None = None) -> DataFrame:
-    """Scans a stored Parquet table by location."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def read_table_by_name(spark: SparkSession, name: str) -> DataFrame:
-    """Scans a catalog table."""
-    return spark.table(name)

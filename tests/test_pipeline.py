@@ -202,3 +202,9 @@ def test_standings_follow_a_delivery_that_lands_later(spark, data_root):
     after = jobs.driver_standings(spark, raw)
     assert rows_of(after.collect()) != before
     _assert_same(after, jobs.standings_snapshot(spark, raw))
+    # A delivery older than the last one lands at last; later ones still win.
+    third, fourth = delivery_dates(spark, raw_dir(data_root, "sf0.001"))[2:4]
+    land(fourth)
+    jobs.driver_standings(spark, raw)
+    land(third)
+    _assert_same(jobs.driver_standings(spark, raw), jobs.standings_snapshot(spark, raw))

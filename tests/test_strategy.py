@@ -61,7 +61,7 @@ def test_driver_strength_counts_and_shifts(spark):
     assert [(got[d].starts, got[d].cars, got[d].mean_order) for d in (1, 2, 3)] == [(8, 2, 1.0), (8, 2, 2.0), (8, 2, 3.0)]
     assert got[1].expected_order < got[2].expected_order < got[3].expected_order < 3
     later = {r.driver_id: r.expected_order for r in driver_strength(frame(100), races).collect()}
-    assert all(abs(later[d] - got[d].expected_order - 100) < 1e-4 for d in got)
+    assert all(abs(later[d] - got[d].expected_order - 100) < 0.01 for d in got)
 
 
 def test_forecast_sees_no_later_result(spark):

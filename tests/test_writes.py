@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import writes
-from pitwall.operators.writes import (TableSpec, fail_on_conflicting_keys, overwrite_partitions,
-                                      read_table, upsert_all, upsert_columns)
+from pitwall.operators.writes import (TableSpec, append_partitioned, clear_partitions,
+                                      fail_on_conflicting_keys, overwrite_partitions, read_table,
+                                      restore_partitions, upsert_all, upsert_columns)
 
 SCHEMA = "k bigint, p int, v string"
 
@@ -96,6 +97,26 @@ def test_overwrite_partitions_replaces_only_present_partitions(spark):
     assert _rows(spark, spec) == [(1, 0, "a"), (3, 1, "c")]
 
 
+def test_clearing_and_appending_equals_overwriting(spark):
+    specs, rows = [_spec(spark), _spec(spark)], [(1, 0, "a"), (2, 1, "b"), (3, None, "n")]
+    for spec in specs:
+        append_partitioned(spark.createDataFrame(rows, SCHEMA), spec)
+    batch = spark.createDataFrame([(4, 1, "c"), (5, None, "m")], SCHEMA)
+    overwrite_partitions(batch, specs[0])
+    clear_partitions(spark, specs[1], [1, None, 7])
+    assert _rows(spark, specs[1]) == [(1, 0, "a")]
+    append_partitioned(batch, specs[1])
+    assert len(_rows(spark, specs[0])) == 3
+    assert set(_rows(spark, specs[0])) == set(_rows(spark, specs[1]))
+
+
+def test_restored_partitions_hold_exactly_the_given_rows(spark):
+    spec = _spec(spark)
+    overwrite_partitions(spark.createDataFrame([(1, 0, "a"), (2, 1, "b"), (3, 2, "c")], SCHEMA), spec)
+    restore_partitions(read_table(spark, spec).where("p = 1").selectExpr("k + 1 k", "p", "v"), spec, [1, 2])
+    assert _rows(spark, spec) == [(1, 0, "a"), (3, 1, "b")]
+
+
 MERGE_SCHEMA = ("race_year int, team_name string, driver_id bigint, driver_name string, "
                 "race_id bigint, position int, points int, calculated_points int")
 MERGE_COLS = ("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
