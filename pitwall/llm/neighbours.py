@@ -18,56 +18,66 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_INDEX = 16_000
-QUERIES_PER_BLOCK = 4_000
+QUERIES_PER_BLOCK = 16_000
+
+#: Queries whose windows widen together.
+BATCH = 200
 
 
 class CollisionIndex:
-    """Sorted projections of some vectors of one length."""
+    """Sorted projections of some vectors of one length.
+
+    A vector is verified once it shares the windows of ``share`` of the directions.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: int = 128,
-                 share: float = 0.5, seed: int = 7):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: int = 96,
+                 share: float = 0.65, seed: int = 7):
         self.ids, self.vectors = ids, vectors
         self.lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], directions))
         projected = vectors @ self.lines
         self.order = np.argsort(projected, axis=0, kind="stable").T.astype(np.int32)
         self.sorted = np.take_along_axis(projected.T, self.order, axis=1)
         self.threshold = int(np.ceil(directions * share))
-        # The first windows hold about a hundredth of the vectors, later ones grow by a fifth.
-        self.narrowest = max(float(np.median(projected.std(axis=0))) / 50, 1e-12)
+        # Windows begin at half of the projections' spread; narrower ones verify next to nothing.
+        self.narrowest = max(float(np.median(projected.std(axis=0))) / 2, 1e-12)
+
+    def _places(self, centres: np.ndarray) -> np.ndarray:
+        """Where values would stand in the sorted arrays: a row for each query, a column for each array."""
+        return np.array([np.searchsorted(line, c) for line, c in zip(self.sorted, centres.T)]).T
 
-    def search(self, query_id: int, query: np.ndarray, k: int, reach: float = 0.85) \
-            -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the k nearest found, ties to smaller ids.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float = 0.9,
+               growth: float = 1.25) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per query the ids and distances of the k nearest found, ties to smaller ids.
 
         A window of half-width ``reach`` times a distance holds vectors at that distance in
-        three of five directions, while ``share`` of the directions is enough to be verified.
+        nearly two of three directions, which is about the share that gets a vector verified.
         """
-        centre = query @ self.lines
-        middle = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre)])
-        low, high = middle.copy(), middle.copy()
-        hits = np.zeros(len(self.ids), np.int64)
-        verified = self.ids == query_id
-        near, far = np.zeros(0, np.int64), np.zeros(0)
-        half = self.narrowest
-        while not verified.all():
-            met = []
-            for i, line in enumerate(self.sorted):
-                a, b = np.searchsorted(line, (centre[i] - half, centre[i] + half))
-                a, b = min(a, low[i]), max(b, high[i])
-                met += [self.order[i, a:low[i]], self.order[i, high[i]:b]]
-                low[i], high[i] = a, b
-            hits += np.bincount(np.concatenate(met), minlength=len(hits))
-            new = np.flatnonzero((hits >= self.threshold) & ~verified)
-            if len(new):
-                verified[new] = True
-                distance = np.sqrt(((self.vectors[new] - query) ** 2).sum(axis=1))
-                near, far = np.append(near, self.ids[new]), np.append(far, distance)
+        centres, n = queries @ self.lines, len(self.ids)
+        low = self._places(centres)
+        high = low.copy()
+        hits = np.zeros((len(queries), n), np.int16)
+        verified = self.ids == query_ids[:, None]
+        found = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+        active, half = np.flatnonzero(~verified.all(axis=1)), self.narrowest
+        while len(active):
+            wider = self._places(centres[active] - half), self._places(centres[active] + half)
+            going = []
+            for q, a, b in zip(active.tolist(), *wider):
+                a, b = np.minimum(a, low[q]), np.maximum(b, high[q])
+                met = [line[i:j] for line, i, j in zip(self.order, a.tolist(), low[q].tolist())]
+                met += [line[i:j] for line, i, j in zip(self.order, high[q].tolist(), b.tolist())]
+                low[q], high[q] = a, b
+                hits[q] += np.bincount(np.concatenate(met), minlength=n).astype(np.int16)
+                new = np.flatnonzero((hits[q] >= self.threshold) & ~verified[q])
+                verified[q, new] = True
+                near = np.append(found[q][0], self.ids[new])
+                far = np.append(found[q][1], np.sqrt(((self.vectors[new] - queries[q]) ** 2).sum(axis=1)))
                 best = np.lexsort((near, far))[:k]
-                near, far = near[best], far[best]
-            if len(near) == k and half >= reach * far[-1]:
-                break
-            half *= 1.2
-        return near, far
+                found[q] = near[best], far[best]
+                if not verified[q].all() and (len(best) < k or half < reach * far[best[-1]]):
+                    going.append(q)
+            active, half = np.array(going, np.int64), half * growth
+        return found
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -80,9 +90,11 @@ def _search_group(k: int):
         found = []
         if vectors.num_rows and queries.num_rows:
             index = CollisionIndex(vectors.column("id").to_numpy(), _matrix(vectors))
-            for query_id, query in zip(queries.column("id").to_pylist(), _matrix(queries)):
-                near, far = index.search(query_id, query, k)
-                found.append((np.full(len(near), query_id), near, far))
+            ids, asked = queries.column("id").to_numpy(), _matrix(queries)
+            for i in range(0, len(ids), BATCH):
+                batch = ids[i:i + BATCH]
+                for query_id, (near, far) in zip(batch, index.search(batch, asked[i:i + BATCH], k)):
+                    found.append((np.full(len(near), query_id), near, far))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(),
                                                                   pa.float64()))],

@@ -5,7 +5,7 @@ import os
 import numpy as np
 
 from pitwall.llm.jobs import nearest_vectors
-from pitwall.llm.neighbours import nearest
+from pitwall.llm.neighbours import CollisionIndex, nearest
 
 
 def brute(rows, query, k=10):
@@ -45,3 +45,20 @@ def test_copies_odd_vectors_and_ties(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got) \
         == [(100, 1, 1), (100, 2, 2), (100, 3, 3), (200, 1, 300), (300, 1, 200)]
     assert nearest(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_most_vectors_are_never_verified():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((8_000, 32)) + 3 * rng.standard_normal((20, 32))[np.arange(8_000) % 20]
+    index = CollisionIndex(np.arange(8_000), vectors)
+    read = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, rows):
+            read.append(len(rows))
+            return np.asarray(self)[rows]
+
+    index.vectors = vectors.view(Counted)
+    found = index.search(np.arange(50), vectors[:50], 10)
+    right = sum(len(set(near) & {i for _, i in brute(list(enumerate(vectors)), q)}) for q, (near, _) in enumerate(found))
+    assert right >= 450 and sum(read) < 50 * 8_000 / 3
