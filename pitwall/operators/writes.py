@@ -129,8 +129,10 @@ def _layout(df: DataFrame, spec: TableSpec, repartition: bool = True) -> DataFra
             # Derived partitions (race-id buckets) have a bounded size by
             # construction: one task per partition, no sampling pass.
             return out.repartition(n, spec.partition)
-        order = [spec.partition] + (["race_id"] if "race_id" in spec.columns
-                                    and spec.partition != "race_id" else [])
+        if "race_id" not in spec.columns:
+            # Aggregated rows, such as standings: a season fits one task.
+            return out.repartition(n, spec.partition)
+        order = [spec.partition] + (["race_id"] if spec.partition != "race_id" else [])
         out = out.repartitionByRange(n, *order)
     return out
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import lap_time_ms
+from pitwall.functions.columns import lap_time_ms, position_score
 from pitwall.operators.sweep import SWEEP_SCHEMA, rank_rounds
 
 
@@ -366,3 +366,34 @@ def pit_stop_extremes(pit_stops: DataFrame, results: DataFrame, races: DataFrame
     return per_team.join(fastest, ["constructor_id", "race_year"], "left").select(
         "constructor_id", "race_year", "stops", "red_flag_stops", "fastest_ms",
         "fastest_driver_id")
+
+
+def champions_under_other_scales(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Champions of every season under every season's points scale.
+
+    A season's scale gives each position the points most often stored for it, the highest of equally
+    frequent ones; other positions give nothing.  Scale 0 is the uniform ten-to-one scale.  Drivers
+    level on points and wins share a title.  ``changed`` tells whether the season's own scale crowns
+    somebody else.
+
+    Results are first counted per driver, season and position, so each scale adds a row per such
+    count, however many races a season has.  The scales' years, one per season, are listed up front.
+    """
+    counted = (results.where(F.col("position").isNotNull()).join(races.select("race_id", "race_year"), "race_id")
+               .groupBy("race_year", "driver_id", "position", "points").agg(F.count(F.lit(1)).alias("n")))
+    usual = (counted.where(F.col("points").isNotNull()).groupBy("race_year", "position", "points")
+             .agg(F.sum("n").alias("n")).groupBy(F.col("race_year").alias("scale_year"), "position")
+             .agg(F.max_by(F.col("points").cast("double"), F.struct("n", "points")).alias("worth")))
+    years = [r.race_year for r in counted.select("race_year").distinct().collect()]
+    finishes = counted.groupBy("race_year", "driver_id", "position").agg(F.sum("n").alias("n"))
+    scored = finishes.withColumn("scale_year", F.explode(F.array(*map(F.lit, [0, *years])))).join(
+        usual, ["scale_year", "position"], "left")
+    uniform = F.greatest(position_score(F.col("position")), F.lit(0)).cast("double")
+    worth = F.when(F.col("scale_year") == 0, uniform).otherwise(F.coalesce("worth", F.lit(0.0)))
+    totals = scored.groupBy("race_year", "scale_year", "driver_id").agg(
+        F.sum(F.col("n") * worth).alias("total_points"),
+        F.coalesce(F.sum(F.when(F.col("position") == 1, F.col("n"))), F.lit(0)).alias("wins"))
+    best = Window.partitionBy("race_year", "scale_year").orderBy(F.desc("total_points"), F.desc("wins"))
+    champions = totals.withColumn("place", F.rank().over(best)).where(F.col("place") == 1).drop("place")
+    own = Window.partitionBy("race_year", "driver_id")
+    return champions.withColumn("changed", F.count_if(F.col("scale_year") == F.col("race_year")).over(own) == 0)

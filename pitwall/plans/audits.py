@@ -220,3 +220,42 @@ def season_champions(driver_standings: DataFrame, constructor_standings: DataFra
         "race_year", F.lit("team").alias("kind"), F.col("team").alias("name"),
         "total_points", "wins")
     return d.unionByName(t)
+
+
+def reconcile_race_tables(results: DataFrame, lap_times: DataFrame, pit_stops: DataFrame,
+                          qualifying: DataFrame) -> DataFrame:
+    """Contradictions between the four race tables: one row per car and broken rule.
+
+    ``no_result``: the car has rows elsewhere but no result.  ``lap_count``: the result's laps differ
+    from the recorded ones, in a race that has any.  ``race_time``: both agree on the laps, all are
+    timed, and yet the result's time is not their sum.  ``late_stop``: the car stopped after its last
+    lap.  Unknown figures break no rule.  Of several results of a car the lowest id counts.
+
+    All four tables meet in one aggregation by car, which combines rows before the shuffle.
+    """
+    absent = {"result_id": "bigint", "result": "struct<laps:int,milliseconds:int>", "lap": "int", "lap_ms": "bigint",
+              "stop": "int", "stop_lap": "int", "session": "int"}
+
+    def rows(df: DataFrame, **present) -> DataFrame:
+        return df.select("race_id", "driver_id", *[present.get(c, F.lit(None)).cast(t).alias(c)
+                                                   for c, t in absent.items()])
+
+    parts = [rows(results, result_id=F.col("result_id"), result=F.struct("laps", "milliseconds")),
+             rows(lap_times, lap=F.lit(1), lap_ms=F.col("milliseconds")),
+             rows(pit_stops, stop=F.lit(1), stop_lap=F.col("lap")), rows(qualifying, session=F.lit(1))]
+    cars = reduce(DataFrame.unionByName, parts).groupBy("race_id", "driver_id").agg(
+        F.min_by("result", "result_id").alias("result"), F.count("lap").alias("driven"),
+        F.count("lap_ms").alias("timed"), F.sum("lap_ms").alias("total_ms"), F.max("stop_lap").alias("last_stop"),
+        (F.count("lap") + F.count("stop") + F.count("session")).alias("elsewhere"))
+    c, laps, ms = F.col, F.col("result.laps"), F.col("result.milliseconds")
+    recorded = F.max("driven").over(Window.partitionBy("race_id")) > 0
+    known = c("result").isNotNull()
+    rules = {"no_result": (~known, F.lit(0), c("elsewhere")),
+             "lap_count": (known & c("recorded") & (laps != c("driven")), laps, c("driven")),
+             "race_time": (known & (laps > 0) & (laps == c("driven")) & (c("timed") == c("driven"))
+                           & (ms != c("total_ms")), ms, c("total_ms")),
+             "late_stop": (known & (c("last_stop") > laps), laps, c("last_stop"))}
+    broken = F.filter(F.array(*[F.when(when, F.struct(F.lit(name).alias("rule"), expected.cast("bigint").alias("expected"),
+                                                      found.cast("bigint").alias("found")))
+                                for name, (when, expected, found) in rules.items()]), lambda r: r.isNotNull())
+    return cars.withColumn("recorded", recorded).select("race_id", "driver_id", F.inline(broken))

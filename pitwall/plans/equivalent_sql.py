@@ -543,7 +543,47 @@ SELECT t.constructor_id, t.race_year, t.stops, t.red_flag_stops, t.fastest_ms,
 FROM t"""
 
 # Query name -> the statement of what it returns.
+CHAMPIONS_UNDER_OTHER_SCALES = _with(RESULTS_STATE, RACES_LATEST, """r AS (
+  SELECT race_year, driver_id, position, CAST(points AS DOUBLE) AS points
+  FROM results_p JOIN races_l USING (race_id) WHERE position IS NOT NULL)""", """usual AS (
+  SELECT race_year AS scale_year, position, points FROM (
+    SELECT race_year, position, points, row_number() OVER (
+      PARTITION BY race_year, position ORDER BY count(*) DESC, points DESC) AS rn
+    FROM r WHERE points IS NOT NULL GROUP BY ALL) WHERE rn = 1)""", """years AS (
+  SELECT DISTINCT race_year AS scale_year FROM r UNION ALL SELECT 0)""", """totals AS (
+  SELECT r.race_year, y.scale_year, r.driver_id,
+         sum(CASE WHEN y.scale_year = 0 THEN greatest(11 - r.position, 0)
+                  ELSE coalesce(u.points, 0) END) AS total_points,
+         count(*) FILTER (WHERE r.position = 1) AS wins
+  FROM r CROSS JOIN years y LEFT JOIN usual u ON u.scale_year = y.scale_year AND u.position = r.position
+  GROUP BY ALL)""", """champions AS (
+  SELECT * FROM totals QUALIFY rank() OVER (
+    PARTITION BY race_year, scale_year ORDER BY total_points DESC, wins DESC) = 1)""") + """
+SELECT race_year, scale_year, driver_id, CAST(total_points AS DOUBLE) AS total_points, wins,
+       NOT EXISTS (SELECT 1 FROM champions o WHERE o.race_year = c.race_year AND o.driver_id = c.driver_id
+                   AND o.scale_year = o.race_year) AS changed FROM champions c"""
+
+RECONCILE_RACE_TABLES = _with(RESULTS_STATE, LAPS_STATE, PITS_STATE, QUALI_STATE, """car AS (
+  SELECT * FROM results_p QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY result_id) = 1)""",
+    """other AS (
+  SELECT race_id, driver_id FROM laps_p UNION ALL SELECT race_id, driver_id FROM pits_p
+  UNION ALL SELECT race_id, driver_id FROM quali_p)""", """driven AS (
+  SELECT car.race_id, car.driver_id, car.laps, car.milliseconds, count(l.lap) AS n,
+         count(l.milliseconds) AS timed, sum(l.milliseconds) AS total
+  FROM car LEFT JOIN laps_p l ON l.race_id = car.race_id AND l.driver_id = car.driver_id GROUP BY ALL)""") + """
+SELECT race_id, driver_id, 'no_result' AS rule, 0 AS expected, count(*) AS found FROM other
+WHERE (race_id, driver_id) NOT IN (SELECT (race_id, driver_id) FROM car) GROUP BY race_id, driver_id
+UNION ALL SELECT race_id, driver_id, 'lap_count', laps, n FROM driven
+WHERE laps <> n AND race_id IN (SELECT race_id FROM laps_p)
+UNION ALL SELECT race_id, driver_id, 'race_time', milliseconds, CAST(total AS BIGINT) FROM driven
+WHERE laps = n AND n > 0 AND timed = n AND milliseconds <> total
+UNION ALL SELECT car.race_id, car.driver_id, 'late_stop', car.laps, max(p.lap)
+FROM car JOIN pits_p p ON p.race_id = car.race_id AND p.driver_id = car.driver_id AND p.lap > car.laps
+GROUP BY ALL"""
+
 BY_QUERY = {
+    "champions_under_other_scales": CHAMPIONS_UNDER_OTHER_SCALES,
+    "reconcile_race_tables": RECONCILE_RACE_TABLES,
     "race_summary": RACE_SUMMARY,
     "lap_position_changes": LAP_POSITION_CHANGES,
     "driver_career_summary": DRIVER_CAREER_SUMMARY,

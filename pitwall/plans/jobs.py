@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import threading
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.writes import read_table
 from pitwall.plans import (analytics, audits, crossed_effects, current, forecasts, ingest, load_checks, marts,
-                           pipeline, raw_layer, reports, restatement, rollback, stints)
+                           pipeline, preview, raw_layer, reports, restatement, rollback, stints)
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import apply_settings, new_run_folder
 from pitwall.sources.raw import delivery_dates, latest_snapshot, raw_tables, read_delivery, read_raw
@@ -451,6 +452,26 @@ def driver_snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.driver_snapshot_changes(_raw(spark, raw_dir)["drivers"])
 
 
+def reconcile_race_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cars on which results, laps, pit stops and qualifying contradict each other."""
+    return audits.reconcile_race_tables(*[_state(spark, raw_dir, n) for n in
+                                          ("results", "lap_times", "pit_stops", "qualifying")])
+
+
+def preview_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What each delivery inserts, changes, repeats and removes, seen before it is loaded.
+
+    The tables before a delivery are computed from the earlier ones, so that none has to be loaded.
+    """
+    dates, parts = delivery_dates(spark, raw_dir), []
+    for i, date in enumerate(dates):
+        for name, raw in _raw(spark, raw_dir).items():
+            before = current.processed(name, raw.where(F.col("file_date").isin(dates[:i]))) if i else None
+            delivered = ingest.shape_delivery(name, read_delivery(spark, raw_dir, name, date), SOURCE)
+            parts.append(preview.preview_table(name, before, delivered, date))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def partition_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stored results per race, highest race first."""
     return audits.partition_row_counts(_state(spark, raw_dir, "results"))
@@ -568,6 +589,11 @@ def finishing_position_model(spark: SparkSession, raw_dir: str) -> DataFrame:
                                            _state(spark, raw_dir, "qualifying"))
 
 
+def champions_under_other_scales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Champions of every season under every other season's points scale."""
+    return analytics.champions_under_other_scales(_state(spark, raw_dir, "results"), _state(spark, raw_dir, "races"))
+
+
 def season_points_scale(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Points per classified position in each season, as awarded in the stored results."""
     return analytics.season_points_scale(_state(spark, raw_dir, "results"),
