@@ -549,7 +549,7 @@ CHAMPIONS_UNDER_OTHER_SCALES = _with(RESULTS_STATE, RACES_LATEST, """r AS (
   SELECT race_year AS scale_year, position, points FROM (
     SELECT race_year, position, points, row_number() OVER (
       PARTITION BY race_year, position ORDER BY count(*) DESC, points DESC) AS rn
-    FROM r WHERE points IS NOT NULL GROUP BY ALL) WHERE rn = 1)""", """years AS (
+    FROM r WHERE points IS NOT NULL GROUP BY race_year, position, points) WHERE rn = 1)""", """years AS (
   SELECT DISTINCT race_year AS scale_year FROM r UNION ALL SELECT 0)""", """totals AS (
   SELECT r.race_year, y.scale_year, r.driver_id,
          sum(CASE WHEN y.scale_year = 0 THEN greatest(11 - r.position, 0)
