@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,13 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that surrogates depend on, from the setting ``spark.pitwall.surrogateKey``."""
-    return spark.conf.get("spark.pitwall.surrogateKey", "unset")
+    """The secret that surrogates depend on, from the setting ``spark.pitwall.surrogateKey``.
+
+    Where none is set, the session draws one, so nobody can compute the originals back.
+    """
+    if not spark.conf.get("spark.pitwall.surrogateKey", None):
+        spark.conf.set("spark.pitwall.surrogateKey", secrets.token_hex(16))
+    return spark.conf.get("spark.pitwall.surrogateKey")
 
 
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,9 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
 
     ``captures`` has record_id, url, captured_at (timestamp), is_revisit, etag, last_modified,
     digest and headers (array of name and value).  ``outcome`` is ``etag``, ``last_modified`` or
-    ``digest`` after the first validator that the revisit has and that agrees; ``unchecked`` if it
-    has none; ``changed`` if that validator differs; ``missing`` if no earlier response exists.
+    ``digest`` after the first validator that both the revisit and the response have, if it agrees;
+    ``changed`` if it differs; ``unchecked`` if they share none; ``missing`` if no earlier response
+    exists.  Revisits that come twice are resolved one by one.
     For the last two, ``refers_to`` is null and the headers are the revisit's own.  Responses
     captured at the same moment are not earlier; of several latest ones the largest record_id
     counts.  A revisit without address or time is ``missing``.
@@ -72,7 +73,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     for name, same in (("etag", strong(F.col("etag")) == strong(F.col("old.etag"))),
                        ("last_modified", F.col("last_modified") == F.col("old.last_modified")),
                        ("digest", F.col("digest") == F.col("old.digest"))):
-        outcome = outcome.when(F.col(name).isNotNull(),
+        outcome = outcome.when(F.col(name).isNotNull() & F.col(f"old.{name}").isNotNull(),
                                F.when(F.coalesce(same, F.lit(False)), name).otherwise("changed"))
     found = found.withColumn("outcome", outcome.otherwise("unchecked"))
     none = F.array().cast(captures.schema["headers"].dataType)

@@ -1,8 +1,8 @@
 """Replaces personal data in texts by keyed surrogates of the same kind and format.
 
 Found are e-mail addresses, telephone numbers, IPv4 addresses, payment card numbers (by their
-check digit), passwords and tokens that follow their label, and names that follow a form of
-address.  A surrogate is the entity with every letter and digit moved within its own class:
+check digit), international bank account numbers, passwords and tokens that follow their label, and
+names that follow a form of address.  A surrogate is the entity with every letter and digit moved within its own class:
 digits stay digits, vowels vowels, capitals capitals, Greek letters Greek.  How far each moves
 depends on the key and on the rest of the entity (four rounds over its two halves), which makes
 the replacement reversible with the key alone.  Hence different entities never share a surrogate
@@ -34,14 +34,18 @@ COUNTRY = r"\+(?:\d{1,3}[ .-]|[17]|\d{2})"
 ADDRESS = (r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra?|Κύριος|Κυρία|"
            r"Господин|Госпожа)\.? ")
 PATTERNS = {
-    "secret": rf"(?<![^\W_]){LABEL}[^\s\"',;]{{4,}}+",
+    # Behind a colon stands ordinary prose, too ("the secret: never give up"), but rarely with a digit.
+    "secret": (rf"(?<![^\W_]){LABEL}(?:(?<=[=\"']\s{{0,3}})|(?=[^\s\"',;]*\d))[^\s\"',;]{{4,}}+"),
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     # In one piece, or in groups as printed on the card.
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
     # Groups of three or four digits, groups of two, an area code before one group, and any
-    # grouping or none after a country code.
-    "phone": (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}|"
+    # grouping or none after a country code.  Without a country code, brackets or a leading zero the
+    # last group has four digits: "25 000 000" and "120-135-150" are no telephone numbers.
+    "phone": (r"(?<![\w+]|\d[.,])(?:(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|\(\d{2,4}\)|0\d{1,3})[ .-]?\d{3,4}[ .-]\d{3,4}|"
+              r"\d{3}[ .-]\d{3}[ .-]\d{4}|"
               r"(?:\+\d{1,3}[ .-]?|0)\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /]\d{6,8}|"
               r"\+\d(?:[ ()./-]{0,3}\d){7,14})(?![\w-])"),
     "name": rf"(?<!\p{{L}}){ADDRESS}\p{{Lu}}[\p{{L}}'-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'-]{{1,40}})?",
@@ -93,6 +97,7 @@ def surrogate(entity: Column, key: Column) -> Column:
     head = (F.when(is_a("secret"), F.regexp_extract(entity, f"^{LABEL}", 0))
             .when(is_a("email") | is_a("ip"), "")
             .when(is_a("card"), F.substr(entity, F.lit(1), F.lit(1)))
+            .when(is_a("iban"), F.substr(entity, F.lit(1), F.lit(2)))
             .when(is_a("phone"), F.regexp_extract(entity, rf"^(?:{COUNTRY})?\(?\d", 0))
             .otherwise(F.regexp_extract(entity, f"^{ADDRESS}", 0)))
     tail = F.when(is_a("email") & ~is_a("secret"), F.regexp_extract(entity, r"\.[^.]*$", 0)).otherwise("")
@@ -101,7 +106,7 @@ def surrogate(entity: Column, key: Column) -> Column:
                     - is_a("card").cast("int"))
     core = F.when(is_a("ip"), F.array_join(octets, "")).otherwise(rest)
     # The words of a name move one by one, so that a surname alone has the same surrogate.
-    named = ~(is_a("secret") | is_a("email") | is_a("ip") | is_a("card") | is_a("phone"))
+    named = ~(is_a("secret") | is_a("email") | is_a("ip") | is_a("card") | is_a("iban") | is_a("phone"))
     parts = F.when(named, F.split(core, " ")).otherwise(F.array(core))
     classes = (F.when(is_a("ip") | entity.rlike(f"^{LABEL}[0-9a-f]+$"), F.array(F.lit(HEX)))
                .otherwise(F.array(*map(F.lit, CLASSES))))

@@ -32,8 +32,8 @@ def test_same_as_a_search_of_all_responses(spark):
         else:
             last = max(old)[2]
             bare = lambda tag: tag and tag.removeprefix("W/")
-            want = (("etag" if bare(r[4]) == bare(last[4]) else "changed") if r[4] else
-                    ("digest" if r[6] == last[6] else "changed") if r[6] else "unchecked")
+            want = (("etag" if bare(r[4]) == bare(last[4]) else "changed") if r[4] and last[4] else
+                    ("digest" if r[6] == last[6] else "changed") if r[6] and last[6] else "unchecked")
         row = got[r[0]]
         assert row.outcome == want
         if want in ("missing", "changed"):

@@ -92,3 +92,27 @@ def test_formats_of_several_countries(spark):
         F.format_string("06 12 34 %02d %02d", F.expr("id div 100"), F.expr("id % 100")),
         F.format_string("+4930%08d", "id"), F.format_string("4111 1111 1111 %04d", "id"))).alias("text"))
     assert shared_surrogates(many, "k").count() == 0
+
+
+def test_ordinary_numbers_and_prose_stay(spark):
+    texts = ["It cost 25 000 000 euros, or 12.345.678 francs.", "See pages 120-135-150 and 1000-2000-3000.",
+             "From 2019 2020 2021 to 2021-03-21 10:20:30.", "The secret: never give up.",
+             "version 1.2.3.4.5 has 3 141 592 653 lines", "Mister Smith and the secretary: gone"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text for r in replace_personal_data(docs, "k").collect()} == set(texts)
+
+
+def test_bank_accounts_are_replaced_whole(spark):
+    # Made-up account numbers.
+    texts = ["DE44 5001 0517 5407 3249 31", "GB33BUKB20201555555555", "FR14 2004 1010 0505 0001 3M02 606"]
+    docs = spark.createDataFrame([(t,) for t in texts], "entity string").selectExpr("entity", "concat('to ', entity, '.') text")
+    for r in replace_personal_data(docs, "k").collect():
+        got = r.text[3:-1]
+        shape = lambda t: re.sub("[A-Z]", "A", re.sub(r"\d", "0", t))
+        assert shape(got) == shape(r.entity) and got[:2] == r.entity[:2]
+        assert not set(re.findall(r"\w{4}", got)) & set(re.findall(r"\w{4}", r.entity))
+
+
+def test_a_session_without_a_key_draws_one(spark):
+    from pitwall.llm.jobs import surrogate_key
+    assert len(surrogate_key(spark)) >= 32 and surrogate_key(spark) == surrogate_key(spark)
