@@ -52,7 +52,7 @@ def semi_join_members(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
 # Aggregates --------------------------------------------------------------
 
-def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
+def affected_seasons(race_results: DataFrame, file_date) -> DataFrame:
     """Distinct seasons among one delivery's race results."""
     return (race_results.where(F.col("file_date") == F.lit(file_date))
             .select("race_year").distinct())

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import UNKNOWN, format_lap_time, full_name, valid_time_of_day
+from pitwall.functions.columns import UNKNOWN, format_lap_time, valid_time_of_day
 from pitwall.operators import relational as R
 from pitwall.operators.dedupe import dedupe_results_delivery
 

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators import relational
 from pitwall.operators.writes import read_table
 from pitwall.plans import (analytics, audits, crossed_effects, current, forecasts, ingest, load_checks, marts,
                            pipeline, preview, raw_layer, reports, restatement, rollback, stints)
@@ -244,7 +245,7 @@ def affected_seasons(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
     latest = raw["results"].agg(F.max("file_date")).scalar()
     rows = current.race_results_by_delivery(raw, SOURCE)
-    return rows.where(F.col("file_date") == latest).select("race_year").distinct()
+    return relational.affected_seasons(rows, latest)
 
 
 # Reports on the scored table ---------------------------------------------------
