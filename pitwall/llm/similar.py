@@ -7,14 +7,11 @@ than the summed minima with the box's upper corner, so most pairs fall without b
 surviving pairs are verified on the n-grams themselves.
 
 What brings documents to the same tree: similar sets differ in few n-grams.  Hashed into more
-groups than can differ, they agree on the whole content of at least one.  On average they agree
-on more than a third of all groups, so the first 48 of a long document's groups are enough: the
-chance that two linked sets agree on none of them is below 1e-9, and long documents bring no
-more keys than short ones.  With ``all_groups`` every group is used, and no link depends on
-chance.  Documents that agree on a group's content form a family around the smallest of them, and each family is searched by
-a tree of its own.  A family too large for one task is cut into blocks, and every two blocks
-are searched together.  Only links that join what was still apart leave a task, so a family of
-thousands of near copies yields one link each.
+groups than can differ, they agree on the whole content of at least one, so no link depends on
+chance.  Documents that agree on a group's content form a family around the smallest of them,
+and each family is searched by a tree of its own.  A family too large for one task is cut into
+blocks, and every two blocks are searched together.  Only links that join what was still apart
+leave a task, so a family of thousands of near copies yields one link each.
 
 Sets are compared by 64-bit hashes.  Documents with equal sets are one set from the start.
 """
@@ -39,8 +36,6 @@ BLOCK_GRAMS = 2_000_000
 #: Coordinates of a point, and points in a leaf of the tree.
 COORDINATES = 64
 LEAF = 32
-#: Groups by which a long document is found unless all are used.
-GROUPS_READ = 48
 
 
 class Rule(NamedTuple):
@@ -93,12 +88,9 @@ def _class_bounds(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def family_keys(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray, rule: Rule,
-                all_groups: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that every two linked sets have one in common, and each key's document.
-
-    Without ``all_groups``, sets of many groups go by the first ``GROUPS_READ`` of them.
-    """
+def family_keys(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray,
+                rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+    """Keys such that every two linked sets have one in common, and each key's document."""
     keys, owners = [], []
     bounds = _class_bounds(int(sizes.max(initial=1)))
     own = np.searchsorted(bounds, sizes, "right") - 1
@@ -110,15 +102,14 @@ def family_keys(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray, rule: R
         # Groups that are empty in both sets show nothing, so there are some to spare.
         spare = np.where(apart > 0, 3 + apart // 16, 0)
         groups = np.where(members, apart + 1 + spare, 0)
-        read = groups if all_groups else np.minimum(groups, GROUPS_READ)
-        base = np.cumsum(read) - read
+        base = np.cumsum(groups) - groups
         group = (spread % np.maximum(groups[owner], 1).astype(np.uint64)).astype(np.int64)
-        inside = group < read[owner]
+        inside = members[owner]
         slot = base[owner[inside]] + group[inside]
-        content = np.zeros(int(read.sum()), np.uint64)
+        content = np.zeros(int(groups.sum()), np.uint64)
         np.add.at(content, slot, mix(grams[inside]))
         filled = np.bincount(slot, minlength=len(content)) > 0
-        whose = np.repeat(np.arange(len(sizes)), read)
+        whose = np.repeat(np.arange(len(sizes)), groups)
         group = np.arange(len(content)) - base[whose]
         salt = mix((kind[whose] * 1_000_003 + group + 1).astype(np.uint64))
         keys.append(mix(content ^ salt)[filled])
@@ -126,7 +117,7 @@ def family_keys(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray, rule: R
         # Sets with more empty groups than spare ones also go by their smallest n-grams, of
         # which linked sets always share one.
         empty = np.bincount(whose[~filled], minlength=len(sizes))
-        thin = np.flatnonzero((empty > spare) & members & (read == groups))
+        thin = np.flatnonzero((empty > spare) & members)
         first = np.searchsorted(owner, thin)
         for doc, a in zip(thin, first):
             n = int(sizes[doc])
@@ -148,13 +139,13 @@ def _set_rows(rule: Rule):
     return rows
 
 
-def _key_rows(rule: Rule, all_groups: bool):
+def _key_rows(rule: Rule):
     def rows(batches):
         for batch in batches:
             for first, last, w in word_chunks(batch.column(0), lower=True):
                 grams, owner = gram_sets(w, rule.words)
                 sizes, ids = _set_ids(grams, owner, last - first)
-                keys, whose = family_keys(grams, owner, sizes, rule, all_groups)
+                keys, whose = family_keys(grams, owner, sizes, rule)
                 yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(ids[whose])],
                                                  ["key", "set"])
     return rows
@@ -229,8 +220,8 @@ def _search_block(rule: Rule):
 
 
 def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id",
-                      text_col: str = "text", block_grams: int = BLOCK_GRAMS,
-                      all_groups: bool = True) -> DataFrame:
+                      text_col: str = "text",
+                      block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """Every row's id, ``n_shingles`` and ``component_id``: the smallest id linked to it.
 
     Links reach over other documents.  Letters A to Z count as a to z.  A text without words,
@@ -240,7 +231,7 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_i
     sets = stored(texts.mapInArrow(_set_rows(rule), "id long, n long, set long"), "sets")
     kinds = (sets.filter("set is not null").groupBy("set")
              .agg(F.min("id").alias("first"), F.max("n").alias("n")))
-    keys = texts.select("text").mapInArrow(_key_rows(rule, all_groups), "key long, set long")
+    keys = texts.select("text").mapInArrow(_key_rows(rule), "key long, set long")
     # Aggregated before the shuffle, and joined back so that a key of very many documents splits.
     shared = (keys.groupBy("key").agg(F.min("set").alias("centre"), F.max("set").alias("other"))
               .filter("centre < other").select("key", "centre"))
@@ -271,7 +262,6 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_i
 def drop_similar(docs: DataFrame, rule: Rule = Rule(5, 80), id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns."""
-    first = (similar_documents(docs.select(id_col, text_col), rule, id_col, text_col,
-                               all_groups=False)
+    first = (similar_documents(docs.select(id_col, text_col), rule, id_col, text_col)
              .filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_later")))
     return docs.join(first, docs[id_col].cast("long") == first["_later"], "left_anti")

@@ -57,7 +57,7 @@ def test_same_components_as_all_pairs(spark, rule, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
-def test_long_texts_are_found_by_some_of_their_groups(spark):
+def test_long_texts_close_to_the_bound(spark):
     # Invented texts: pairs just within and just beyond a similarity of 0.8.
     rng, rows = random.Random(5), []
     for i, length in enumerate(range(400, 1900, 25)):
@@ -69,7 +69,7 @@ def test_long_texts_are_found_by_some_of_their_groups(spark):
     want = all_pairs(rows, Rule(5, 80))
     assert 30 < sum(c != i for i, (_, c) in want.items()) < 60
     docs = spark.createDataFrame(rows, SCHEMA)
-    got = similar_documents(docs, Rule(5, 80), all_groups=False)
+    got = similar_documents(docs, Rule(5, 80))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == want
 
 
