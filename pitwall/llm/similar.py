@@ -9,9 +9,10 @@ surviving pairs are verified on the n-grams themselves.
 What brings documents to the same tree: similar sets differ in few n-grams.  Hashed into more
 groups than can differ, they agree on the whole content of at least one, so no link depends on
 chance.  Documents that agree on a group's content form a family around the smallest of them,
-and each family is searched by a tree of its own.  A family too large for one task is cut into
-blocks, and every two blocks are searched together.  Only links that join what was still apart
-leave a task, so a family of thousands of near copies yields one link each.
+and each family is searched by a tree of its own, unless another holds all of it.  A family too
+large for one task is cut into blocks, and every two blocks are searched together.  Only links
+that join what was still apart leave a task, so a family of thousands of near copies yields one
+link each.
 
 Sets are compared by 64-bit hashes.  Documents with equal sets are one set from the start.
 """
@@ -219,6 +220,17 @@ def _search_block(rule: Rule):
     return search
 
 
+def _covered(members: DataFrame) -> DataFrame:
+    """Centres of families that lie whole inside the family of a smaller centre.
+
+    That is so if the smallest centre of every member is the same one.
+    """
+    first = members.groupBy("set").agg(F.min("centre").alias("top"))
+    return (members.join(first, "set").groupBy("centre")
+            .agg(F.min("top").alias("low"), F.max("top").alias("high"))
+            .filter("low = high and low < centre").select("centre"))
+
+
 def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id",
                       text_col: str = "text",
                       block_grams: int = BLOCK_GRAMS) -> DataFrame:
@@ -235,8 +247,10 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_i
     # Aggregated before the shuffle, and joined back so that a key of very many documents splits.
     shared = (keys.groupBy("key").agg(F.min("set").alias("centre"), F.max("set").alias("other"))
               .filter("centre < other").select("key", "centre"))
-    members = keys.join(shared, "key").select("centre", "set").distinct()
-    families = stored(members.join(kinds, "set"), "families")
+    # Few keys are shared, so a hash table of them spares sorting all keys.
+    members = stored(keys.join(shared.hint("shuffle_hash"), "key").select("centre", "set").distinct(),
+                     "members")
+    families = stored(members.join(_covered(members), "centre", "left_anti").join(kinds, "set"), "families")
     blocks = (families.groupBy("centre")
               .agg(F.ceil(F.sum("n") / block_grams).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
