@@ -221,14 +221,16 @@ def _search_block(rule: Rule):
 
 
 def _covered(members: DataFrame) -> DataFrame:
-    """Centres of families that lie whole inside the family of a smaller centre.
+    """Centres of families that need no search.
 
-    That is so if the smallest centre of every member is the same one.
+    Some have one member, whose text occurs repeatedly.  Others lie whole inside the family of a
+    smaller centre, which is so if the smallest centre of every member is the same one.
     """
     first = members.groupBy("set").agg(F.min("centre").alias("top"))
     return (members.join(first, "set").groupBy("centre")
-            .agg(F.min("top").alias("low"), F.max("top").alias("high"))
-            .filter("low = high and low < centre").select("centre"))
+            .agg(F.min("top").alias("low"), F.max("top").alias("high"),
+                 F.count("*").alias("n"))
+            .filter("n = 1 or low = high and low < centre").select("centre"))
 
 
 def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id",
@@ -245,8 +247,8 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_i
              .agg(F.min("id").alias("first"), F.max("n").alias("n")))
     keys = texts.select("text").mapInArrow(_key_rows(rule), "key long, set long")
     # Aggregated before the shuffle, and joined back so that a key of very many documents splits.
-    shared = (keys.groupBy("key").agg(F.min("set").alias("centre"), F.max("set").alias("other"))
-              .filter("centre < other").select("key", "centre"))
+    shared = (keys.groupBy("key").agg(F.min("set").alias("centre"), F.count("*").alias("n"))
+              .filter("n > 1").select("key", "centre"))
     # Few keys are shared, so a hash table of them spares sorting all keys.
     members = stored(keys.join(shared.hint("shuffle_hash"), "key").select("centre", "set").distinct(),
                      "members")
