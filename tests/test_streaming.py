@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.writes import read_table
-from pitwall.plans import current
+from pitwall.plans import current, jobs
 from pitwall.plans.warehouse import Warehouse
 from pitwall.session import new_run_folder
 from pitwall.sources.files import write_delivery
@@ -134,3 +134,20 @@ def test_live_pit_stop_counts_with_late_and_corrected_stops(spark):
     got = [tuple(r) for r in
            read_table(spark, live.tally_spec(out, live.PIT_COUNTS_SCHEMA)).collect()]
     assert got == [(3, 9, 3, 42600, 45)]
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark, data_root):
+    """The raw tables as folders of several files, as large tables are stored."""
+    folder = new_run_folder(spark, "table-folders")
+    for name, table in raw_tables(spark, raw_dir(data_root, "sf0.001")).items():
+        table.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    "live_pit_stop_counts",
+])
+def test_streams_read_tables_of_several_files(spark, data_root, table_folders, job):
+    run = getattr(jobs, job)
+    _same(run(spark, table_folders), run(spark, raw_dir(data_root, "sf0.001")))
