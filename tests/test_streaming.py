@@ -148,6 +148,7 @@ def table_folders(spark, data_root):
 @pytest.mark.parametrize("job", [
     "live_pit_stop_counts",
     "live_running_order",
+    "stream_calculated_race_results",
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, table_folders, job):
     run = getattr(jobs, job)
