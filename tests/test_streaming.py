@@ -150,6 +150,7 @@ def table_folders(spark, data_root):
     "live_running_order",
     "stream_calculated_race_results",
     "stream_constructor_standings",
+    "stream_ingest_lap_times",
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, table_folders, job):
     run = getattr(jobs, job)
