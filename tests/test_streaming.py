@@ -151,6 +151,7 @@ def table_folders(spark, data_root):
     "stream_calculated_race_results",
     "stream_constructor_standings",
     "stream_ingest_lap_times",
+    "stream_driver_standings",
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, table_folders, job):
     run = getattr(jobs, job)
