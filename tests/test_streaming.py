@@ -153,6 +153,7 @@ def table_folders(spark, data_root):
     "stream_ingest_lap_times",
     "stream_driver_standings",
     "stream_ingest_pit_stops",
+    "stream_ingest_qualifying",
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, table_folders, job):
     run = getattr(jobs, job)
