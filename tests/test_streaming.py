@@ -155,6 +155,7 @@ def table_folders(spark, data_root):
     "stream_ingest_pit_stops",
     "stream_ingest_qualifying",
     "stream_ingest_results",
+    "stream_race_results",
 ])
 def test_streams_read_tables_of_several_files(spark, data_root, table_folders, job):
     run = getattr(jobs, job)
