@@ -8,11 +8,16 @@ surviving pairs are verified on the n-grams themselves.
 
 What brings documents to the same tree: similar sets differ in few n-grams.  Hashed into more
 groups than can differ, they agree on the whole content of at least one, so no link depends on
-chance.  Documents that agree on a group's content form a family around the smallest of them,
-and each family is searched by a tree of its own, unless another holds all of it.  A family too
-large for one task is cut into blocks, and every two blocks are searched together.  Only links
-that join what was still apart leave a task, so a family of thousands of near copies yields one
-link each.
+chance.  Documents that agree on a group's content form a family around the smallest of them.
+
+Most families share a common phrase and nothing else, so their members are compared by sketches
+first: one bit per hash value, telling whether an odd number of the set's n-grams has it.  Every
+bit in which two sketches differ stands for an n-gram that only one of the sets holds, so sets
+whose sketches differ in too many bits cannot link.  The others, joined across all families, form
+clusters; each text belongs to one cluster at most and is sent there once, to a tree of its own.
+A family or cluster too large for one task is cut into blocks, and every two blocks are searched
+together.  Only links that join what was still apart leave a task, so a cluster of thousands of
+near copies yields one link each.
 
 Sets are compared by 64-bit hashes.  Documents with equal sets are one set from the start.
 """
@@ -23,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
@@ -32,7 +37,7 @@ from pitwall.llm.words import Sequences, Words, mix, signed, within, word_chunks
 
 #: Sizes of one class differ by this factor at most; sets of a class share their groups.
 CLASS_RATIO = 1.5
-#: n-grams in a block of a family; one task searches two blocks at most.
+#: n-grams in a block of a family or cluster; one task searches two blocks at most.
 BLOCK_GRAMS = 2_000_000
 #: Coordinates of a point, and points in a leaf of the tree.
 COORDINATES = 64
@@ -81,6 +86,19 @@ def _set_ids(grams: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, signed(mix(sums + sizes.astype(np.uint64)))
 
 
+def sketches(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per set one bit for each hash value: whether an odd number of its n-grams has that value.
+
+    There are as many values as n-grams, rounded up to a power of two, and 64 at least.
+    """
+    bits = np.where(sizes > 0, 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64), 0)
+    ends = np.append(0, np.cumsum(bits))
+    value = mix(grams ^ np.uint64(0x2545F4914F6CDD1D)) & (bits[owner] - 1).astype(np.uint64)
+    odd = np.bincount(ends[owner] + value.astype(np.int64), minlength=int(ends[-1])) & 1
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [
+        None, pa.py_buffer(ends // 8), pa.py_buffer(np.packbits(odd.astype(np.uint8), bitorder="little"))])
+
+
 def _class_bounds(largest: int) -> np.ndarray:
     """Where the classes of set sizes begin."""
     bounds = [1]
@@ -136,22 +154,66 @@ def _set_rows(rule: Rule):
                 sizes, ids = _set_ids(grams, owner, last - first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(sizes),
-                     pa.array(ids, mask=sizes == 0)], ["id", "n", "set"])
+                     pa.array(ids, mask=sizes == 0),
+                     sketches(grams, owner, sizes).cast(pa.binary())], ["id", "n", "set", "sketch"])
     return rows
 
 
 def _key_rows(rule: Rule):
     def rows(batches):
+        seen = set()
         for batch in batches:
-            for first, last, w in word_chunks(batch.column(0), lower=True):
+            for _, _, w in word_chunks(batch.column(0), lower=True):
                 grams, owner = gram_sets(w, rule.words)
-                sizes, ids = _set_ids(grams, owner, last - first)
+                sizes, ids = _set_ids(grams, owner, len(w.offsets) - 1)
+                # One of several equal sets brings all that their keys can tell.
+                for doc, name in enumerate(ids.tolist()):
+                    if name in seen:
+                        sizes[doc] = 0
+                    seen.add(name)
                 keys, whose = family_keys(grams, owner, sizes, rule)
                 yield pa.RecordBatch.from_arrays([pa.array(signed(keys)), pa.array(ids[whose])],
                                                  ["key", "set"])
     return rows
 
 
+def close_sketches(bits: list[np.ndarray], sizes: np.ndarray, side: np.ndarray,
+                   rule: Rule) -> list[tuple[int, int]]:
+    """Pairs that connect the given sets as all pairs that may link by their sketches would.
+
+    ``side`` is as in :func:`join_points`.
+    """
+    n, found = len(sizes), []
+    order = np.argsort(sizes, kind="stable")
+    sizes, side, group = sizes[order], side[order], np.arange(n)
+    words = np.array([len(bits[i]) for i in order])
+    for width in np.unique(words):
+        # Longer sketches fold to this width: a value's bit is the parity of all that end like it.
+        begin = np.searchsorted(words, width)
+        level = np.stack([np.bitwise_xor.reduce(bits[i].reshape(-1, width), axis=0)
+                          for i in order[begin:]])
+        for i in range(begin, np.searchsorted(words, width, "right")):
+            last = np.searchsorted(sizes, 100 * sizes[i] // rule.percent, "right")
+            others = np.arange(i + 1, last)
+            others = others[(group[others] != group[i]) & ((side[others] != side[i]) | (side[i] == 2))]
+            apart = np.bitwise_count(level[others - begin] ^ level[i - begin]).sum(axis=1, dtype=np.int64)
+            for j in others[(100 + rule.percent) * apart <= (100 - rule.percent) * (sizes[others] + sizes[i])]:
+                if group[j] != group[i]:
+                    group[group == group[j]] = group[i]
+                    found.append((int(order[i]), int(order[j])))
+    return found
+
+
+def _compare_sketches(rule: Rule):
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("set").to_numpy()
+        bits = [np.frombuffer(b, np.uint64) for b in table.column("sketch").to_pylist()]
+        pairs = close_sketches(bits, table.column("n").to_numpy(), table.column("side").to_numpy(), rule)
+        return pa.table({"a": pa.array([ids[i] for i, _ in pairs], pa.int64()),
+                         "b": pa.array([ids[j] for _, j in pairs], pa.int64())})
+    return compare
+
+
 def join_points(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray, side: np.ndarray,
                 rule: Rule) -> list[tuple[int, int]]:
     """Links that connect the given sets as all their links would; only sides that differ link.
@@ -233,6 +295,22 @@ def _covered(members: DataFrame) -> DataFrame:
             .filter("n = 1 or low = high and low < centre").select("centre"))
 
 
+def _in_blocks(families: DataFrame, block_grams: int) -> DataFrame:
+    """Members (``centre``, ``set``, ``n`` and more) once for every two blocks to search together.
+
+    These are ``low`` and ``high``; ``side`` tells them apart, and is 2 where they are the same.
+    """
+    blocks = (families.groupBy("centre")
+              .agg(F.ceil(F.sum("n") / block_grams).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    return (families.join(blocks, "centre").withColumn("block", block)
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with"),
+                          "side": F.when(F.col("block") == F.col("with"), 2)
+                          .otherwise((F.col("block") > F.col("with")).cast("int"))})
+            .drop("blocks", "block", "with"))
+
+
 def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_id",
                       text_col: str = "text",
                       block_grams: int = BLOCK_GRAMS) -> DataFrame:
@@ -242,26 +320,20 @@ def similar_documents(docs: DataFrame, rule: Rule = Rule(), id_col: str = "doc_i
     empty or null, has no n-grams and links with nothing.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = stored(texts.mapInArrow(_set_rows(rule), "id long, n long, set long"), "sets")
+    sets = stored(texts.mapInArrow(_set_rows(rule), "id long, n long, set long, sketch binary"), "sets")
     kinds = (sets.filter("set is not null").groupBy("set")
-             .agg(F.min("id").alias("first"), F.max("n").alias("n")))
+             .agg(F.min("id").alias("first"), F.max("n").alias("n"), F.any_value("sketch").alias("sketch")))
     keys = texts.select("text").mapInArrow(_key_rows(rule), "key long, set long")
-    # Aggregated before the shuffle, and joined back so that a key of very many documents splits.
-    shared = (keys.groupBy("key").agg(F.min("set").alias("centre"), F.count("*").alias("n"))
-              .filter("n > 1").select("key", "centre"))
-    # Few keys are shared, so a hash table of them spares sorting all keys.
-    members = stored(keys.join(shared.hint("shuffle_hash"), "key").select("centre", "set").distinct(),
-                     "members")
-    families = stored(members.join(_covered(members), "centre", "left_anti").join(kinds, "set"), "families")
-    blocks = (families.groupBy("centre")
-              .agg(F.ceil(F.sum("n") / block_grams).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    placed = (families.join(blocks, "centre").withColumn("block", block)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("set", "first", "centre", F.least("block", "with").alias("low"),
-                      F.greatest("block", "with").alias("high"),
-                      F.when(F.col("block") == F.col("with"), 2)
-                      .otherwise((F.col("block") > F.col("with")).cast("int")).alias("side")))
+    # There are far more keys than anything else here, so they are shuffled only once.
+    same_key = Window.partitionBy("key")
+    members = stored(keys.withColumns({"centre": F.min("set").over(same_key), "top": F.max("set").over(same_key)})
+                     .filter("centre < top").select("centre", "set").distinct(), "members")
+    families = members.join(_covered(members), "centre", "left_anti").join(kinds.drop("first"), "set")
+    close = components(_in_blocks(families, block_grams).groupBy("centre", "low", "high")
+                       .applyInArrow(_compare_sketches(rule), "a long, b long"))
+    clusters = stored(close.select("a", "b").unionAll(close.select("b", "b").distinct()).toDF("set", "centre")
+                      .join(kinds.drop("sketch"), "set"), "clusters")
+    placed = _in_blocks(clusters, block_grams)
     links = (placed.join(texts, placed["first"] == texts["id"])
              .select("centre", "low", "high", "set", "side", "text")
              .groupBy("centre", "low", "high").applyInArrow(_search_block(rule), "a long, b long"))

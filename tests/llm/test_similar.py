@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pitwall.llm.components import components
-from pitwall.llm.similar import Rule, similar_documents
+from pitwall.llm.similar import Rule, close_sketches, similar_documents, sketches
 
 SCHEMA = "doc_id long, text string, set string"
 
@@ -85,3 +86,19 @@ def test_rows_that_share_an_id_count_by_their_own_text(spark):
     rows = [(1, a, ""), (1, b, ""), (2, a + " x", ""), (3, b + " x", ""), (3, b + " x", "")]
     got = similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(r.component_id for r in got) == [1] * 5
+
+
+def test_texts_that_only_share_a_phrase_stay_apart():
+    # Invented sets: all hold the same phrase, and every tenth is a near copy of the one before.
+    rng, sets = np.random.default_rng(3), []
+    phrase = rng.integers(1 << 63, size=8, dtype=np.uint64)
+    for i in range(200):
+        own = rng.integers(1 << 63, size=40 + 7 * i, dtype=np.uint64)
+        if i % 10 == 9:
+            own = np.append(sets[-1][8 + len(sets[-1]) // 12:], own[:len(sets[-1]) // 12])
+        sets.append(np.append(phrase, own))
+    sizes = np.array([len(s) for s in sets])
+    made = sketches(np.concatenate(sets), np.repeat(np.arange(200), sizes), sizes)
+    bits = [np.frombuffer(b, np.uint64) for b in made.to_pylist()]
+    pairs = close_sketches(bits, sizes, np.full(200, 2), Rule(5, 80))
+    assert {tuple(sorted(p)) for p in pairs} == {(i - 1, i) for i in range(9, 200, 10)}
