@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.datasets import first_race, race_bucket
 from pitwall.operators import writes
 from pitwall.operators.writes import (TableSpec, append_partitioned, clear_partitions,
                                       fail_on_conflicting_keys, overwrite_partitions, read_table,
@@ -185,3 +186,14 @@ def test_a_merge_cut_off_while_files_are_replaced_loses_no_row(spark, monkeypatc
     assert _rows(spark, spec) == [(1, 0, "a"), (2, 1, "B"), (3, 1, "c")]
     upsert_all(spark, spark.createDataFrame([(3, 1, "C")], SCHEMA), spec, ["k"])
     assert _rows(spark, spec) == [(1, 0, "a"), (2, 1, "B"), (3, 1, "C")]
+
+
+def test_race_partitions_stay_few_and_hold_consecutive_races(spark):
+    ids = spark.range(0, 4_000_000, 100).select("id", race_bucket(F.col("id")).alias("bucket"))
+    buckets = ids.groupBy("bucket").agg(F.min("id").alias("first")).orderBy("first").collect()
+    assert [b.bucket for b in buckets] == list(range(len(buckets)))
+    assert [first_race(b.bucket) for b in buckets] == [b.first for b in buckets]
+    assert len(buckets) < 200
+    edges = [200 * 2 ** k + d for k in range(5, 40) for d in (-1, 0)]
+    got = spark.createDataFrame([(e,) for e in edges], "id long").select("id", race_bucket(F.col("id")).alias("b")).collect()
+    assert all(first_race(r.b) <= r.id < first_race(r.b + 1) for r in got)
