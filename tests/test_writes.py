@@ -11,7 +11,8 @@ from pitwall.datasets import first_race, race_bucket
 from pitwall.operators import writes
 from pitwall.operators.writes import (TableSpec, append_partitioned, clear_partitions,
                                       fail_on_conflicting_keys, overwrite_partitions, read_table,
-                                      restore_partitions, upsert_all, upsert_columns)
+                                      restore_partitions, upsert_all, upsert_columns, upsert_plan)
+from pitwall.session import new_run_folder
 
 SCHEMA = "k bigint, p int, v string"
 
@@ -197,3 +198,17 @@ def test_race_partitions_stay_few_and_hold_consecutive_races(spark):
     edges = [200 * 2 ** k + d for k in range(5, 40) for d in (-1, 0)]
     got = spark.createDataFrame([(e,) for e in edges], "id long").select("id", race_bucket(F.col("id")).alias("b")).collect()
     assert all(first_race(r.b) <= r.id < first_race(r.b + 1) for r in got)
+
+
+def test_upsert_drops_untouched_partitions_before_any_shuffle(spark):
+    spec = TableSpec(new_run_folder(spark, "touched") + "/t", ("race_id", "v"), "race_bucket",
+                     lambda df: race_bucket(df["race_id"]))
+    rows = spark.range(1000).select(F.col("id").alias("race_id"), F.lit(0).alias("v"))
+    upsert_all(spark, rows, spec, ["race_id"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = upsert_plan(spark, rows.where("race_id < 10"), spec, ["race_id"])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [race_bucket" in plan and "LeftSemi" in plan
