@@ -36,3 +36,11 @@ def test_previews_foretell_row_counts_and_write_nothing(spark, data_root):
         stored = {r.table_name: r.stored for r in ingest.ingest_batch(spark, wh, raw, date, "test").collect()}
         counts = {r.table_name: counts[r.table_name] + r.inserted - r.removed for r in seen}
         assert stored == counts
+
+
+def test_previews_read_earlier_rows_of_the_sent_races_only(spark):
+    earlier = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "raceId long, v string")
+    sent = spark.createDataFrame([(2,), (2,), (4,)], "raceId long")
+    kept = preview.of_sent_races(earlier, "raceId", sent)
+    assert sorted(r.v for r in kept.collect()) == ["b", "c"]
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().sparkPlan().toString()
