@@ -11,7 +11,7 @@ from pitwall.datasets import first_race, race_bucket
 from pitwall.operators import writes
 from pitwall.operators.writes import (TableSpec, append_partitioned, clear_partitions,
                                       fail_on_conflicting_keys, overwrite_partitions, read_table,
-                                      restore_partitions, upsert_all, upsert_columns, upsert_plan)
+                                      replace_table, restore_partitions, upsert_all, upsert_columns, upsert_plan)
 from pitwall.session import new_run_folder
 
 SCHEMA = "k bigint, p int, v string"
@@ -92,6 +92,24 @@ def test_verbatim_repeats_collapse(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 0, "a"), (2, 0, None)]
 
 
+def test_key_check_within_groups_of_several_keys(spark):
+    rows = [(1, 0, "a"), (2, 0, "a"), (1, 0, "a"), (3, 1, "b"), (2, 0, "a"), (None, 0, "c"), (None, 0, "d")]
+    out = fail_on_conflicting_keys(spark.createDataFrame(rows, SCHEMA), ["k"], ["p", "v"], "conflict",
+                                   cluster=[F.col("p")])
+    assert sorted(r.k or 0 for r in out.collect()) == [0, 1, 2, 3]
+    bad = spark.createDataFrame([*rows, (2, 0, None)], SCHEMA)
+    with pytest.raises(Exception, match="conflict"):
+        fail_on_conflicting_keys(bad, ["k"], ["p", "v"], "conflict", cluster=[F.col("p")]).collect()
+
+
+def test_a_small_write_starts_one_task(spark):
+    spec = _spec(spark)
+    replace_table(spark.createDataFrame([(i, i, "a") for i in range(12)], SCHEMA), spec)
+    # Spark numbers data files by the task that wrote them.
+    files = spark.read.parquet(spec.path).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).collect()
+    assert len(files) == 12 and len(set(files)) == 1
+
+
 def test_overwrite_partitions_replaces_only_present_partitions(spark):
     spec = _spec(spark)
     overwrite_partitions(spark.createDataFrame([(1, 0, "a"), (2, 1, "b")], SCHEMA), spec)
