@@ -1,9 +1,12 @@
 """Physical plans: filters reach the scan, no row-at-a-time Python, no cartesian products."""
 
+import re
+
 import pytest
 
 from pitwall.plans import jobs
-from pitwall.sources.raw import read_delivery
+from pitwall.plans.ingest import shape_delivery
+from pitwall.sources.raw import read_delivery, read_raw
 
 from conftest import raw_dir
 
@@ -57,3 +60,12 @@ def test_upsert_reads_only_touched_partitions(spark, data_root):
     plan = upsert_plan(spark, weekly, wh.spec("results"), ["result_id", "race_id"])
     plan.write.format("noop").mode("overwrite").save()
     assert "dynamicpruning" in _plan(plan)
+
+
+def test_key_check_of_a_lap_delivery_groups_rows_by_race(spark, data_root):
+    raw = raw_dir(data_root, "sf0.001")
+    laps = shape_delivery("lap_times", read_raw(spark, raw, "lap_times"), "test")
+    plan = _plan(laps)
+    grouped_by = re.search(r"windowspecdefinition\((.*?) ASC", plan).group(1)
+    assert "race_id" in grouped_by and "driver_id" not in grouped_by
+    assert plan.count("Exchange hashpartitioning") == 1
