@@ -46,6 +46,15 @@ def test_crossed_effects_equal_the_exact_solution(spark):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-4 for k in want)
 
 
+def test_crossed_effects_collect_no_table_on_the_driver(spark):
+    df = spark.createDataFrame([(i % 7, i % 5, float(i % 11)) for i in range(99)], "a long, b long, y double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert len(crossed_effects(df, "a", "b", "y").collect()) == 7
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_effects_of_an_empty_table(spark):
     assert crossed_effects(spark.createDataFrame([], "a long, b long, y double"), "a", "b", "y").collect() == []
 
