@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitwall.plans import jobs
+from pitwall.plans import analytics, jobs
 from pitwall.plans.ingest import shape_delivery
 from pitwall.sources.raw import read_delivery, read_raw
 
@@ -69,3 +70,30 @@ def test_key_check_of_a_lap_delivery_groups_rows_by_race(spark, data_root):
     grouped_by = re.search(r"windowspecdefinition\((.*?) ASC", plan).group(1)
     assert "race_id" in grouped_by and "driver_id" not in grouped_by
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["lap_times", "results"])
+def test_first_load_of_a_fact_shuffles_and_sorts_once(spark, data_root, name):
+    raw = raw_dir(data_root, "sf0.001")
+    rows = shape_delivery(name, read_delivery(spark, raw, name, "2021-03-21"), "test", with_bucket=True)
+    # A partitioned write needs its rows sorted by the partition column.
+    plan = _plan(rows.sortWithinPartitions("race_bucket"))
+    assert plan.count("Exchange") == 1
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_more_laps_make_more_tasks(spark):
+    """A task's share of the laps is bounded, whatever number of shuffle partitions the session names."""
+    laps = spark.range(60_000).select((F.col("id") % 600).alias("race_id"), F.lit(1).alias("driver_id"),
+                                      F.floor(F.col("id") / 600).cast("int").alias("lap"), F.col("id").alias("milliseconds"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        tasks = analytics.gap_to_leader(laps.repartition("race_id")).select(F.spark_partition_id()).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
