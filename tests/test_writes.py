@@ -230,3 +230,15 @@ def test_upsert_drops_untouched_partitions_before_any_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin [race_bucket" in plan and "LeftSemi" in plan
+
+
+def test_reading_a_table_of_many_partitions_starts_no_job(spark):
+    spec = _spec(spark)
+    replace_table(spark.createDataFrame([(i, i, "a") for i in range(100)], SCHEMA), spec)
+    spark.sparkContext.setJobGroup("listing", "read a table of 100 partitions")
+    try:
+        rows = read_table(spark, spec)
+    finally:
+        spark.sparkContext.setJobGroup("other", "other jobs")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == 0
+    assert rows.count() == 100
