@@ -77,3 +77,14 @@ def test_json_type_mismatch_nulls_only_that_field(spark, tmp_path):
     df = read_json_lines(spark, str(path), DATASETS["results"].raw_schema)
     got = sorted((r.resultId, r.raceId, r.grid, r.points) for r in df.collect())
     assert got == [(1, None, None, 4.5), (2, 7, 3, 10.0)]
+
+
+def test_lap_files_take_less_room_than_their_text(spark):
+    rows = spark.range(5000).selectExpr("id raceId", "1L driverId", "2 lap", "3 position", "'1:30.000' time", "90000 milliseconds")
+    root = new_run_folder(spark, "compressed")
+    write_delivery(rows, root, "lap_times", DATE)
+    stored = read_dated_batch(spark, root, "lap_times", DATE)
+    size = spark.read.format("binaryFile").load(f"{root}/{DATE}/lap_times").selectExpr("sum(length)").first()[0]
+    text = rows.selectExpr("sum(length(concat_ws(',', *)) + 1)").first()[0]
+    assert size < text / 2
+    same_values(stored.drop("file_date"), rows)
